@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
-from launchlift.plans import activations, checks, lifts, ols, report, volumes
+from launchlift.plans import activations, arimax, checks, lifts, ols, report, volumes
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
-from launchlift.sources.sinks import replace_table, write_csv, write_partitioned
+from launchlift.sources.sinks import replace_table, run_folder, write_csv, write_partitioned
 from launchlift.study import Study
 from launchlift.operators.series import add_lags, series_position
+from launchlift.streaming import rides as streams
 
 ACTIVATION_KEYS = ("activation_type",)
 REGION_KEYS = ("region", "activation_type")
@@ -455,3 +456,118 @@ def weekly_distinct_riders_by_region(spark: SparkSession, root: str) -> DataFram
 def approx_weekly_distinct_riders(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct riders per week and region (HyperLogLog++)."""
     return checks.approx_weekly_riders(_study(spark, root).qualifying)
+
+
+# ARIMAX counterfactual --------------------------------------------------------------
+
+
+def train_arimax_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit one regression-with-AR-errors model per activation series; store the table."""
+    s = _study(spark, root)
+    models = arimax.fit_models(s.series, ACTIVATION_KEYS, s.config)
+    path = out or run_folder(spark, "arimax-models")
+    arimax.save_models(models, path)
+    return arimax.load_models(spark, path, ACTIVATION_KEYS)
+
+
+def train_arimax_by_region(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit the ARIMAX model for every region and activation type in one job."""
+    s = _study(spark, root)
+    models = arimax.fit_models(s.series_by_region, REGION_KEYS, s.config)
+    path = out or run_folder(spark, "arimax-region-models")
+    arimax.save_models(models, path)
+    return arimax.load_models(spark, path, REGION_KEYS)
+
+
+def _stored_models(spark: SparkSession, root: str, models_path: str | None) -> DataFrame:
+    if models_path is None:
+        return train_arimax_models(spark, root)
+    return arimax.load_models(spark, models_path, ACTIVATION_KEYS)
+
+
+def score_counterfactual(
+    spark: SparkSession, root: str, models_path: str | None = None, csv_out: str | None = None
+) -> DataFrame:
+    """Post-launch counterfactual from the stored ARIMAX models.
+
+    Reads the model table at ``models_path`` (training and storing it first
+    when none is given); with ``csv_out`` writes one CSV per activation type.
+    """
+    s = _study(spark, root)
+    scored = arimax.forecast(s.series, _stored_models(spark, root, models_path), ACTIVATION_KEYS, s.config)
+    if csv_out is not None:
+        write_csv(scored, csv_out, order_by=["week"], partition_by=["activation_type"])
+    return scored
+
+
+def arimax_in_sample(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+    """In-sample one-step predictions of each stored ARIMAX model."""
+    s = _study(spark, root)
+    return arimax.in_sample(s.series, _stored_models(spark, root, models_path), ACTIVATION_KEYS, s.config)
+
+
+def arimax_metrics(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+    """Train and post-launch error metrics of the ARIMAX counterfactual."""
+    s = _study(spark, root)
+    models = _stored_models(spark, root, models_path)
+    fitted = arimax.in_sample(s.series, models, ACTIVATION_KEYS, s.config)
+    scored = arimax.forecast(s.series, models, ACTIVATION_KEYS, s.config)
+    return arimax.metrics(fitted, scored, ACTIVATION_KEYS)
+
+
+def arimax_summary(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+    """Coefficients, standard errors, likelihood, AIC/BIC and residual checks per model."""
+    s = _study(spark, root)
+    models = _stored_models(spark, root, models_path)
+    fitted = arimax.in_sample(s.series, models, ACTIVATION_KEYS, s.config)
+    return arimax.summary(models, fitted, ACTIVATION_KEYS)
+
+
+def incrementality_report(
+    spark: SparkSession,
+    root: str,
+    models_path: str | None = None,
+    csv_out: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """The weekly incrementality report with the ARIMAX counterfactual."""
+    s = _study(spark, root)
+    counterfactual = arimax.forecast(
+        s.series, _stored_models(spark, root, models_path), ACTIVATION_KEYS, s.config
+    )
+    result = s.report(counterfactual)
+    _publish(result, csv_out, table)
+    return result
+
+
+# Streaming ----------------------------------------------------------------------------
+
+
+def stream_qualifying_activities(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the qualifying-ride stream over the arriving ride files; return the sink.
+
+    ``folder`` holds the sink and the checkpoint; rerunning with the same
+    folder resumes from the checkpoint without losing or repeating a ride.
+    """
+    folder = folder or run_folder(spark, "stream-qualifying")
+    rides = streams.read_ride_stream(spark, streams.stream_source_path(root), max_files_per_trigger)
+    query = streams.start_qualifying_sink(
+        rides, f"{folder}/sink", f"{folder}/checkpoint", since=DEFAULT.activity_since
+    )
+    query.awaitTermination()
+    return streams.read_qualifying_sink(spark, f"{folder}/sink")
+
+
+def stream_weekly_program_rides(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the weekly program-ride count stream; return the current counts."""
+    folder = folder or run_folder(spark, "stream-weekly")
+    rides = streams.read_ride_stream(spark, streams.stream_source_path(root), max_files_per_trigger)
+    query = streams.start_weekly_program_rides(
+        rides, f"{folder}/sink", f"{folder}/checkpoint", since=DEFAULT.activity_since
+    )
+    query.awaitTermination()
+    return streams.read_weekly_program_rides(spark, f"{folder}/sink")
