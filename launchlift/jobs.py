@@ -461,22 +461,39 @@ def approx_weekly_distinct_riders(spark: SparkSession, root: str) -> DataFrame:
 # ARIMAX counterfactual --------------------------------------------------------------
 
 
+def _model_folder(spark: SparkSession, out: str | None, label: str) -> str | None:
+    """Where to store a model table: ``out``, else a run folder if one is configured."""
+    if out is not None:
+        return out
+    try:
+        return run_folder(spark, label)
+    except RuntimeError:
+        return None
+
+
+def _store(spark: SparkSession, models: DataFrame, path: str | None, keys) -> DataFrame:
+    if path is None:
+        return models
+    arimax.save_models(models, path)
+    return arimax.load_models(spark, path, keys)
+
+
 def train_arimax_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fit one regression-with-AR-errors model per activation series; store the table."""
+    """Fit one regression-with-AR-errors model per activation series; store the table.
+
+    The table goes to ``out``, or to a fresh folder under the session's
+    checkpoint folder; the stored table is what the job returns.
+    """
     s = _study(spark, root)
     models = arimax.fit_models(s.series, ACTIVATION_KEYS, s.config)
-    path = out or run_folder(spark, "arimax-models")
-    arimax.save_models(models, path)
-    return arimax.load_models(spark, path, ACTIVATION_KEYS)
+    return _store(spark, models, _model_folder(spark, out, "arimax-models"), ACTIVATION_KEYS)
 
 
 def train_arimax_by_region(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit the ARIMAX model for every region and activation type in one job."""
     s = _study(spark, root)
     models = arimax.fit_models(s.series_by_region, REGION_KEYS, s.config)
-    path = out or run_folder(spark, "arimax-region-models")
-    arimax.save_models(models, path)
-    return arimax.load_models(spark, path, REGION_KEYS)
+    return _store(spark, models, _model_folder(spark, out, "arimax-region-models"), REGION_KEYS)
 
 
 def _stored_models(spark: SparkSession, root: str, models_path: str | None) -> DataFrame:

@@ -14,24 +14,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.plans import activations, facts, lifts, ols, report, volumes
+from launchlift.sources.sinks import run_folder
 from launchlift.sources.tables import Sources
 
 
 class Study:
     """Lazy plan graph of the fact build, series, counterfactual and report."""
 
-    def __init__(self, sources: Sources, config: LaunchConfig = DEFAULT) -> None:
+    def __init__(self, sources: Sources, config: LaunchConfig = DEFAULT, stage: bool | None = None) -> None:
         self.sources = sources
         self.config = config
+        self._folder = None
+        if stage is None or stage:
+            try:
+                self._folder = run_folder(sources.spark, "study")
+            except RuntimeError:
+                if stage:
+                    raise
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> "Study":
-        return cls(Sources(spark, root), config)
+    def load(
+        cls, spark: SparkSession, root: str, config: LaunchConfig = DEFAULT, stage: bool | None = None
+    ) -> "Study":
+        return cls(Sources(spark, root), config, stage)
 
     @property
     def spark(self) -> SparkSession:
         return self.sources.spark
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a shared intermediate once and read it back.
+
+        Members, member rides, profile activations, cohorts and the weekly
+        series feed several consumers each; writing them to the session's
+        checkpoint folder cuts the lineage, so every consumer scans a
+        finished table (with pruning and size statistics) instead of
+        re-deriving it from the raw sources.  Without a checkpoint folder the
+        plan stays lazy.
+        """
+        if self._folder is None:
+            return df
+        path = f"{self._folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # Fact build ---------------------------------------------------------
 
     @cached_property
@@ -45,12 +71,17 @@ class Study:
         )
 
     @cached_property
-    def members(self) -> DataFrame:
-        return facts.program_members(self.recorded_program_rides)
+    def member_rides(self) -> DataFrame:
+        members = facts.program_members(self.recorded_program_rides)
+        rides = facts.member_activity(self.qualifying, self.recorded_program_rides, members)
+        return self._stage(rides, "member_rides")
 
     @cached_property
-    def member_rides(self) -> DataFrame:
-        return facts.member_activity(self.qualifying, self.recorded_program_rides, self.members)
+    def members(self) -> DataFrame:
+        # Every recorded program ride is a member ride, so the members are the
+        # riders of the staged program rides.
+        program = self.member_rides.where("is_program")
+        return self._stage(facts.program_members(program), "members")
 
     @cached_property
     def financials(self) -> DataFrame:
@@ -66,7 +97,7 @@ class Study:
 
     @cached_property
     def usage(self) -> DataFrame:
-        return facts.profile_usage_counts(self.tagged_program_rides)
+        return facts.profile_usage_counts(self.ride_classes)
 
     @cached_property
     def most_used(self) -> DataFrame:
@@ -78,13 +109,14 @@ class Study:
 
     @cached_property
     def profile_activation(self) -> DataFrame:
-        return facts.profile_first_activation(
+        first = facts.profile_first_activation(
             self.sources.tags,
             self.sources.enterprise,
             self.members,
             self.sources.orgs,
             self.config.activation_since,
         )
+        return self._stage(first, "profile_activation")
 
     @cached_property
     def entity_activation(self) -> DataFrame:
@@ -94,13 +126,14 @@ class Study:
 
     @cached_property
     def ride_classes(self) -> DataFrame:
-        return facts.ride_program_class(
+        classes = facts.ride_program_class(
             self.tagged_program_rides, self.profile_activation, self.config.legacy_cutoff
         )
+        return self._stage(classes, "ride_classes")
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return facts.entity_cohorts(
+        cohorts = facts.entity_cohorts(
             self.members,
             self.sources.users,
             self.most_used,
@@ -108,6 +141,7 @@ class Study:
             self.entity_activation,
             self.config,
         )
+        return self._stage(cohorts, "cohorts")
 
     @cached_property
     def profile_times(self) -> DataFrame:
@@ -150,7 +184,8 @@ class Study:
 
     @cached_property
     def series(self) -> DataFrame:
-        return activations.activation_series(self.weekly_activations, self.config.last_week)
+        series = activations.activation_series(self.weekly_activations, self.config.last_week)
+        return self._stage(series, "series")
 
     @cached_property
     def latest_by_region(self) -> DataFrame:
@@ -164,9 +199,10 @@ class Study:
 
     @cached_property
     def series_by_region(self) -> DataFrame:
-        return activations.activation_series(
+        series = activations.activation_series(
             self.weekly_activations_by_region, self.config.last_week, ["region"]
         )
+        return self._stage(series, "series_by_region")
 
     # Least-squares counterfactual ----------------------------------------
 
