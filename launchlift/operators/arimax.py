@@ -242,6 +242,8 @@ def fit_arimax(y: np.ndarray, x: np.ndarray, p: int, d: int) -> ArimaxFit:
     if p:
         starts.insert(0, _from_unit(ar_to_pacf(_conditional_start(w, design, p))))
     best_theta, best_val = None, math.inf
+    if p == 0:
+        starts, best_theta, best_val = [], np.zeros(0), objective(np.zeros(0))
     for theta0 in starts:
         theta, val = theta0, objective(theta0)
         for _ in range(8):
