@@ -15,7 +15,13 @@ from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
 from launchlift.plans import activations, arimax, checks, lifts, ols, report, volumes
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
-from launchlift.sources.sinks import replace_table, run_folder, write_csv, write_partitioned
+from launchlift.sources.sinks import (
+    partition_key,
+    replace_table,
+    run_folder,
+    write_csv,
+    write_partitioned,
+)
 from launchlift.study import Study
 from launchlift.operators.series import add_lags, series_position
 from launchlift.streaming import rides as streams
@@ -308,10 +314,15 @@ def incrementality_report_unrounded(spark: SparkSession, root: str) -> DataFrame
 def incrementality_report_by_region_ols(
     spark: SparkSession, root: str, table: str | None = None
 ) -> DataFrame:
-    """The least-squares report computed per region, all regions in one job."""
+    """The least-squares report computed per region, all regions in one job.
+
+    With ``table`` the report replaces that catalog table, partitioned by a
+    folder-safe key of the region.
+    """
     result = _study(spark, root).report_by_region()
     if table is not None:
-        replace_table(result, table, ["region"])
+        keyed = result.withColumn("region_key", partition_key("region"))
+        replace_table(keyed, table, ["region_key"])
     return result
 
 

@@ -80,3 +80,19 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for this run under the shared checkpoint folder."""
     return f"{checkpoint_folder(spark).rstrip('/')}/launchlift/{label}-{uuid.uuid4().hex}"
+
+
+def partition_key(column: str, limit: int = 100):
+    """A folder-safe partition value: the text itself, or a prefix plus a hash.
+
+    Values longer than ``limit`` characters would exceed file-name limits as
+    partition folders, so they are cut to 64 characters and made unique with
+    a SHA-256 prefix.  The full value stays in its own column.
+    """
+    from pyspark.sql import functions as F
+
+    c = F.col(column)
+    short = F.length(c) <= limit
+    return F.when(short, c).otherwise(
+        F.concat(F.substring(c, 1, 64), F.lit("~"), F.substring(F.sha2(c, 256), 1, 16))
+    )
