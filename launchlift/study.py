@@ -45,8 +45,8 @@ class Study:
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write a shared intermediate once and read it back.
 
-        Members, member rides, profile activations, cohorts and the weekly
-        series feed several consumers each; writing them to the session's
+        Member rides, members, profile activations, ride classes and the
+        weekly series feed several consumers each; writing them to the session's
         checkpoint folder cuts the lineage, so every consumer scans a
         finished table (with pruning and size statistics) instead of
         re-deriving it from the raw sources.  Without a checkpoint folder the
@@ -133,7 +133,8 @@ class Study:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        cohorts = facts.entity_cohorts(
+        # Each query reads the cohorts once, so they stay part of its plan.
+        return facts.entity_cohorts(
             self.members,
             self.sources.users,
             self.most_used,
@@ -141,7 +142,6 @@ class Study:
             self.entity_activation,
             self.config,
         )
-        return self._stage(cohorts, "cohorts")
 
     @cached_property
     def profile_times(self) -> DataFrame:
