@@ -45,3 +45,17 @@ def test_staging_gives_the_same_rows(spark):
     staged_study = Study.load(spark, root, stage=True)
     staged = staged_study.report(staged_study.ols_counterfactual())
     assert sorted(map(tuple, lazy.collect())) == sorted(map(tuple, staged.collect()))
+
+
+def test_day_bound_prunes_partitions_of_a_day_partitioned_table(spark, scratch):
+    import os
+
+    from launchlift.plans import facts
+    from launchlift.sources.tables import read_source
+
+    root = os.path.join(scratch, "by-day")
+    read_source(spark, data_dir("sf0.001"), "activities").write.partitionBy("ds").parquet(
+        os.path.join(root, "activities")
+    )
+    plan = _plan(facts.qualifying_activities(read_source(spark, root, "activities"), "2025-01-01"))
+    assert "PartitionFilters: [isnotnull(ds" in plan and "(ds#" in plan and ">= 2025-01-01)" in plan
