@@ -1,6 +1,6 @@
 """Readers and writers: declared-schema scans of the source tables and sinks."""
 
-from launchlift.sources.tables import Sources, read_source, scan_since
+from launchlift.sources.tables import Sources, query_tables, read_csv, read_source, scan_since
 from launchlift.sources.sinks import (
     replace_table,
     run_folder,
@@ -10,6 +10,8 @@ from launchlift.sources.sinks import (
 
 __all__ = [
     "Sources",
+    "query_tables",
+    "read_csv",
     "read_source",
     "scan_since",
     "replace_table",

@@ -72,3 +72,20 @@ def is_exactly(column: str | Column, value: str) -> Column:
     """Null-safe exact text match: a null never matches."""
     col = F.col(column) if isinstance(column, str) else column
     return F.coalesce(col == F.lit(value), F.lit(False))
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a CSV with a header and a declared schema (no type inference)."""
+    return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def query_tables(
+    spark: SparkSession, text: str, tables: dict[str, DataFrame], **params
+) -> DataFrame:
+    """Run a SQL query over named DataFrames with bound parameters.
+
+    Each DataFrame is passed to ``spark.sql`` as a named argument and referred
+    to in ``text`` as ``{name}``; scalar ``params`` bind to ``:name`` markers, so
+    dates and bounds are never spliced into the text.
+    """
+    return spark.sql(text, args=params or None, **tables)
