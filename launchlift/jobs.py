@@ -599,3 +599,25 @@ def stream_weekly_program_rides(
     )
     query.awaitTermination()
     return streams.read_weekly_program_rides(spark, f"{folder}/sink")
+
+
+def incrementality_report_by_region(
+    spark: SparkSession, root: str, models_path: str | None = None, table: str | None = None
+) -> DataFrame:
+    """The ARIMAX report per region: one model per (region, activation type), all in one job.
+
+    Uses the stored per-region model table at ``models_path`` (fitting and
+    storing it first when none is given).  A series whose model could not be
+    fitted has no counterfactual, so its shares and dependent columns are null.
+    """
+    s = _study(spark, root)
+    if models_path is None:
+        models = train_arimax_by_region(spark, root)
+    else:
+        models = arimax.load_models(spark, models_path, REGION_KEYS)
+    counterfactual = arimax.forecast(s.series_by_region, models, REGION_KEYS, s.config)
+    result = s.report_by_region(counterfactual)
+    if table is not None:
+        keyed = result.withColumn("region_key", partition_key("region"))
+        replace_table(keyed, table, ["region_key"])
+    return result

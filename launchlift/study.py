@@ -240,8 +240,11 @@ class Study:
             self.cohort_volumes(), counterfactual, self.lifts, self.config, rounding=rounding
         )
 
-    def report_by_region(self) -> DataFrame:
-        cf = self.ols_counterfactual(("region", "activation_type"))
+    def report_by_region(self, counterfactual: DataFrame | None = None) -> DataFrame:
+        """Per-region report; least squares unless a per-region forecast is given."""
+        cf = counterfactual if counterfactual is not None else self.ols_counterfactual(
+            ("region", "activation_type")
+        )
         return report.incrementality_report(
             self.cohort_volumes(by_region=True),
             cf,
