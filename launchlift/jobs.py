@@ -27,6 +27,19 @@ from launchlift.operators.series import add_lags, series_position
 from launchlift.streaming import rides as streams
 
 ACTIVATION_KEYS = ("activation_type",)
+MODEL_COLUMNS = (
+    "p",
+    "d",
+    "intercept",
+    "beta",
+    "phi",
+    "sigma2",
+    "loglik",
+    "n_obs",
+    "train_end",
+    "tail_u",
+    "status",
+)
 REGION_KEYS = ("region", "activation_type")
 
 
@@ -483,10 +496,11 @@ def _model_folder(spark: SparkSession, out: str | None, label: str) -> str | Non
 
 
 def _store(spark: SparkSession, models: DataFrame, path: str | None, keys) -> DataFrame:
-    if path is None:
-        return models
-    arimax.save_models(models, path)
-    return arimax.load_models(spark, path, keys)
+    """Store the model table (standard errors included) and return its model columns."""
+    if path is not None:
+        arimax.save_models(models, path)
+        models = arimax.load_models(spark, path, keys)
+    return models.select(*keys, *MODEL_COLUMNS)
 
 
 def train_arimax_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -508,8 +522,15 @@ def train_arimax_by_region(spark: SparkSession, root: str, out: str | None = Non
 
 
 def _stored_models(spark: SparkSession, root: str, models_path: str | None) -> DataFrame:
+    """The stored model table with standard errors; fitted and stored first if absent."""
     if models_path is None:
-        return train_arimax_models(spark, root)
+        s = _study(spark, root)
+        models = arimax.fit_models(s.series, ACTIVATION_KEYS, s.config)
+        path = _model_folder(spark, None, "arimax-models")
+        if path is None:
+            return models
+        arimax.save_models(models, path)
+        models_path = path
     return arimax.load_models(spark, models_path, ACTIVATION_KEYS)
 
 
@@ -612,7 +633,11 @@ def incrementality_report_by_region(
     """
     s = _study(spark, root)
     if models_path is None:
-        models = train_arimax_by_region(spark, root)
+        models = arimax.fit_models(s.series_by_region, REGION_KEYS, s.config)
+        path = _model_folder(spark, None, "arimax-region-models")
+        if path is not None:
+            arimax.save_models(models, path)
+            models = arimax.load_models(spark, path, REGION_KEYS)
     else:
         models = arimax.load_models(spark, models_path, REGION_KEYS)
     counterfactual = arimax.forecast(s.series_by_region, models, REGION_KEYS, s.config)
