@@ -174,9 +174,18 @@ def weekly_activations_by_region(spark: SparkSession, root: str) -> DataFrame:
     return _study(spark, root).weekly_activations_by_region
 
 
-def activation_series(spark: SparkSession, root: str) -> DataFrame:
-    """Wide weekly managed and organic activations per activation type."""
-    return _study(spark, root).series
+def activation_series(spark: SparkSession, root: str, verify: bool = True) -> DataFrame:
+    """Wide weekly managed and organic activations per activation type.
+
+    With ``verify`` the series' control totals are first checked against the
+    long weekly counts, and a mismatch fails the job.
+    """
+    s = _study(spark, root)
+    if verify:
+        activations.assert_reconciled(
+            activations.control_totals(s.series, s.weekly_activations, s.config.last_week)
+        )
+    return s.series
 
 
 def activation_series_by_region(spark: SparkSession, root: str) -> DataFrame:

@@ -70,3 +70,16 @@ def control_totals(series: DataFrame, weekly: DataFrame, last_week: dt.date) ->
         F.coalesce("long_managed", F.lit(0)).cast("long").alias("long_managed"),
         F.coalesce("long_organic", F.lit(0)).cast("long").alias("long_organic"),
     )
+
+
+def assert_reconciled(totals: DataFrame) -> None:
+    """Raise when the wide series totals differ from the long weekly counts.
+
+    ``totals`` has one row per activation type, so collecting it is bounded.
+    """
+    bad = totals.where(
+        (F.col("managed_total") != F.col("long_managed"))
+        | (F.col("organic_total") != F.col("long_organic"))
+    ).collect()
+    if bad:
+        raise ValueError(f"activation series do not reconcile: {[r.asDict() for r in bad]}")

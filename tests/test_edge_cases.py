@@ -218,3 +218,16 @@ def test_users_without_row_are_left_out_of_cohorts(spark):
     assert [(r.entity_id, r.cohort, r.subcohort, r.signup_after_launch) for r in rows] == [
         (10, "new", "new-managed", True)
     ]
+
+
+def test_unreconciled_series_fail_the_check(spark):
+    from launchlift.plans.activations import assert_reconciled
+
+    totals = spark.createDataFrame(
+        [("NP", 3, 5, 7, 5, 7), ("PP", 3, 4, 4, 5, 4)],
+        "activation_type string, weeks bigint, managed_total bigint, organic_total bigint, "
+        "long_managed bigint, long_organic bigint",
+    )
+    with pytest.raises(ValueError, match="reconcile"):
+        assert_reconciled(totals)
+    assert_reconciled(totals.where("activation_type = 'NP'"))
