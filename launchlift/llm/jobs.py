@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlift.llm import bpe, lattice, license_notices, metric_tree, mixture, simhash, token_counts
+from launchlift.llm import (
+    bpe,
+    lattice,
+    license_notices,
+    metric_tree,
+    mixture,
+    personal_data,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 #: Longest text, in tokens, that a training window takes.
 WINDOW_TOKENS = 1024
@@ -81,3 +91,38 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     mixed = mixture.mix_sources(docs, mixture.word_count(F.col("text")))
     return mixed.select("doc_id", "source", "mixture.*")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, to measure the classifier on it."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Machine:
+    """The toxicity classifier, trained on a sample of the labels that aren't held out."""
+    return toxicity.train_on(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that is trained on four fifths of the labels."""
+    docs = table(spark, root, "documents")
+    score = toxicity.toxicity(F.col("text"), toxicity_model(docs, table(spark, root, "labels")))
+    return docs.select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and where it stands."""
+    found = table(spark, root, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    patterns = F.col("found.patterns")
+    counts = [
+        F.size(F.filter(patterns, lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+        for i, name in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.span_list(patterns), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("found.spans")).alias("spans"),
+    )
