@@ -40,6 +40,12 @@ class LaunchConfig:
         if self.report_end < self.launch:
             raise ValueError("report_end lies before the launch")
 
+    @classmethod
+    def for_run(cls, day: dt.date, **parameters) -> LaunchConfig:
+        """The study as of a run on ``day``: reports end with the last complete week before it."""
+        start, end = report_window(day)
+        return cls(**{"report_end": end, "history_end": start} | parameters)
+
     @property
     def launch_ts(self) -> dt.datetime:
         return dt.datetime.combine(self.launch, dt.time())

@@ -17,11 +17,6 @@ def week_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(_col(c)), "week")
 
 
-def week_end(c: str | Column) -> Column:
-    """Sunday of the week that starts at Monday ``c``."""
-    return F.date_add(_col(c), 6)
-
-
 def iso_week(c: str | Column) -> Column:
     """ISO week number of a date."""
     return F.weekofyear(_col(c))
@@ -42,12 +37,6 @@ def is_monday(c: str | Column) -> Column:
     return F.dayofweek(_col(c)) == 2
 
 
-def at_least_hours_after(later: str | Column, earlier: str | Column, hours: int) -> Column:
-    """True when ``later`` is at least ``hours`` after ``earlier``; false on null."""
-    bound = _col(earlier) + F.expr(f"INTERVAL {int(hours)} HOURS")
-    return F.coalesce(_col(later) >= bound, F.lit(False))
-
-
 def on_or_after(c: str | Column, bound: dt.datetime | dt.date) -> Column:
     """``c >= bound``, false when ``c`` is null."""
     return F.coalesce(_col(c) >= F.lit(bound), F.lit(False))

@@ -38,7 +38,6 @@ def classify_program(
         .when(t.isNull() & (a >= cutoff), F.lit("organic"))
         .when(t.isin(*REWARD_TYPES) & (e == F.lit(ELIGIBLE)), F.lit("managed"))
         .when(t.isin(*REWARD_TYPES), F.lit("organic"))
-        .when(t == F.lit("organic"), F.lit("organic"))
         .otherwise(t)
     )
 

@@ -11,16 +11,6 @@ def round_half_even(c: Column) -> Column:
     return F.bround(c, 0).cast("long")
 
 
-def clip_and_truncate(c: Column) -> Column:
-    """Floor at zero, keep nulls, then drop the fraction."""
-    return F.when(c < 0, F.lit(0)).otherwise(c).cast("long")
-
-
-def clip_at_zero(c: Column) -> Column:
-    """Floor at zero as a double, keeping nulls."""
-    return F.when(c < 0, F.lit(0.0)).otherwise(c).cast("double")
-
-
 def safe_ratio(a: Column, b: Column) -> Column:
     """True division; null when the divisor is zero or null."""
     return F.try_divide(a.cast("double"), b.cast("double"))

@@ -8,12 +8,14 @@ return the DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
-from launchlift.plans import activations, arimax, checks, lifts, ols, report, volumes
+from launchlift.plans import activations, arimax, checks, facts, lifts, ols, report, volumes
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
 from launchlift.sources.sinks import (
     partition_key,
@@ -22,10 +24,13 @@ from launchlift.sources.sinks import (
     write_csv,
     write_partitioned,
 )
+from launchlift.sources.tables import read_stored
 from launchlift.study import Study
 from launchlift.operators.series import add_lags, series_position
 from launchlift.streaming import rides as streams
 
+log = logging.getLogger(__name__)
+
 ACTIVATION_KEYS = ("activation_type",)
 MODEL_COLUMNS = (
     "p",
@@ -47,140 +52,172 @@ def _study(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> St
     return Study.load(spark, root, config)
 
 
+def _run_output(spark: SparkSession, out: str | None, label: str) -> str | None:
+    """Where a job writes: ``out``, else a new folder below the session's checkpoint folder, if it has one."""
+    if out is not None:
+        return out
+    try:
+        return run_folder(spark, label)
+    except RuntimeError:
+        return None
+
+
+def _written(df: DataFrame, out: str | None, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Writes a job's table once and returns what was written."""
+    path = _run_output(df.sparkSession, out, label)
+    if path is None:
+        return df
+    write_partitioned(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # Fact build -----------------------------------------------------------------
 
 
-def qualifying_activities(spark: SparkSession, root: str) -> DataFrame:
+def qualifying_activities(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Finished, non-concierge, paid rides since the activity start day, program or personal."""
-    return _study(spark, root).qualifying
+    return _study(spark, root, config).qualifying
 
 
-def program_members(spark: SparkSession, root: str) -> DataFrame:
+def program_members(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Riders with a qualifying program ride that the enterprise system recorded."""
-    return _study(spark, root).members
+    return _study(spark, root, config).members
 
 
-def member_activity(spark: SparkSession, root: str) -> DataFrame:
+def member_activity(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Recorded program rides and personal rides of program members."""
-    return _study(spark, root).member_rides
+    return _study(spark, root, config).member_rides
 
 
-def activity_financials(spark: SparkSession, root: str) -> DataFrame:
+def activity_financials(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Exact per-ride sums of bookings, net revenue and margin."""
-    return _study(spark, root).financials
+    return _study(spark, root, config).financials
 
 
-def collapsed_tags(spark: SparkSession, root: str) -> DataFrame:
+def collapsed_tags(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """One program tag per ride: least profile and least raw type."""
-    return _study(spark, root).collapsed_tags
+    return _study(spark, root, config).collapsed_tags
 
 
-def profile_usage_counts(spark: SparkSession, root: str) -> DataFrame:
+def profile_usage_counts(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Program rides per member, profile and raw program type."""
-    return _study(spark, root).usage
+    return facts.profile_usage_counts(_study(spark, root, config).tagged_program_rides)
 
 
-def most_used_profile(spark: SparkSession, root: str) -> DataFrame:
+def most_used_profile(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Each member's most-used program profile."""
-    return _study(spark, root).most_used
+    return facts.most_used_profile(profile_usage_counts(spark, root, config))
 
 
-def profile_event_bounds(spark: SparkSession, root: str) -> DataFrame:
+def profile_event_bounds(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """First and last created-or-updated event time of each profile."""
-    return _study(spark, root).event_bounds
+    return _study(spark, root, config).event_bounds
 
 
-def profile_first_activation(spark: SparkSession, root: str) -> DataFrame:
+def profile_first_activation(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Each profile's first finished enterprise ride, its organisation and eligibility."""
-    return _study(spark, root).profile_activation
+    return _study(spark, root, config).profile_activation
 
 
-def entity_first_activation(spark: SparkSession, root: str) -> DataFrame:
+def entity_first_activation(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Each member's first qualifying program ride over the long history."""
-    return _study(spark, root).entity_activation
+    return _study(spark, root, config).entity_activation
 
 
-def ride_program_class(spark: SparkSession, root: str) -> DataFrame:
+def ride_program_class(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Each member program ride with its own profile and cleaned program class."""
-    return _study(spark, root).ride_classes
+    return _study(spark, root, config).ride_classes
 
 
-def entity_cohorts(spark: SparkSession, root: str) -> DataFrame:
+def entity_cohorts(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Main profile, class, signup, first activation, cohort and sub-cohort per member."""
-    return _study(spark, root).cohorts
+    return _study(spark, root, config).cohorts
 
 
-def activity_profile_times(spark: SparkSession, root: str) -> DataFrame:
+def activity_profile_times(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Own and main profile creation and activation times per labelled ride."""
-    return _study(spark, root).activity_profile_times
+    return _study(spark, root, config).activity_profile_times
 
 
-def build_activity_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_activity_facts(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """The labelled ride table; with ``out``, written there partitioned by day."""
-    facts = _study(spark, root).activity_facts
+    rides = _study(spark, root, config).activity_facts
     if out is not None:
-        write_partitioned(facts, out, ["ds"])
-        return spark.read.parquet(out)
-    return facts
+        write_partitioned(rides, out, ["ds"])
+        return spark.read.schema(rides.schema).parquet(out).select(*rides.columns)
+    return rides
 
 
-def excluded_program_activities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def excluded_program_activities(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Quarantine of program rides the labelled table drops, with the first reason."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     src = s.sources
     dropped = checks.excluded_program_activities(
         src.activities, src.enterprise, src.users, s.config.activity_since
     )
-    if out is not None:
-        write_partitioned(dropped, out, ["reason"])
-    return dropped
+    return _written(dropped, out, "excluded-rides", ("reason",))
 
 
-def facts_date_coverage(spark: SparkSession, root: str) -> DataFrame:
+def facts_date_coverage(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Earliest and latest ride day and ride count of the labelled table."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     rides = s.member_rides.join(s.sources.users.select("entity_id"), "entity_id", "left_semi")
     return checks.facts_date_coverage(rides)
 
 
-def cohort_member_counts(spark: SparkSession, root: str) -> DataFrame:
+def cohort_member_counts(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Members per launch cohort and sub-cohort."""
-    return checks.cohort_member_counts(_study(spark, root).cohorts)
+    return checks.cohort_member_counts(_study(spark, root, config).cohorts)
 
 
 # Activations -----------------------------------------------------------------
 
 
-def latest_activation_per_entity(spark: SparkSession, root: str) -> DataFrame:
+def latest_activation_per_entity(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Each member's most recently activated profile, with NP/PP and week."""
-    return _study(spark, root).latest
+    return _study(spark, root, config).latest
 
 
-def weekly_activations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def weekly_activations(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Members per activation week, program class and activation type."""
-    weekly = _study(spark, root).weekly_activations
-    if out is not None:
-        write_partitioned(weekly, out)
-    return weekly
+    return _written(_study(spark, root, config).weekly_activations, out, "weekly-activations")
+
 
+def drop_incomplete_activations(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Weekly activations without the rows that lack a value; logs how complete they are before and after."""
+    weekly = _study(spark, root, config).weekly_activations
+    complete = weekly.dropna()
+    for label, rows in (("before", weekly), ("after", complete)):
+        counts = [r.asDict() for r in checks.column_profile(rows).collect()]
+        log.info("weekly activations %s dropping incomplete rows: %s", label, counts)
+    return complete
 
-def weekly_activations_first(spark: SparkSession, root: str) -> DataFrame:
+
+def weekly_activations_by_org(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Weekly activations per organisation of the activated profile, with its reward eligibility."""
+    s = _study(spark, root, config)
+    profiles = s.profile_activation.select("profile_id", "org_id", "eligibility")
+    weekly = activations.weekly_activations(s.latest.join(profiles, "profile_id", "left"), ["org_id", "eligibility"])
+    return weekly.select("week", "org_id", "eligibility", "program_class", "activation_type", "activations")
+
+
+def weekly_activations_first(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly activations counting each member at its earliest profile activation."""
-    return activations.weekly_activations(_study(spark, root).latest_activation("first"))
+    return activations.weekly_activations(_study(spark, root, config).latest_activation("first"))
 
 
-def weekly_activations_by_region(spark: SparkSession, root: str) -> DataFrame:
+def weekly_activations_by_region(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly activations kept apart for every region a member rides in."""
-    return _study(spark, root).weekly_activations_by_region
+    return _study(spark, root, config).weekly_activations_by_region
 
 
-def activation_series(spark: SparkSession, root: str, verify: bool = True) -> DataFrame:
+def activation_series(spark: SparkSession, root: str, verify: bool = True, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Wide weekly managed and organic activations per activation type.
 
     With ``verify`` the series' control totals are first checked against the
     long weekly counts, and a mismatch fails the job.
     """
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     if verify:
         activations.assert_reconciled(
             activations.control_totals(s.series, s.weekly_activations, s.config.last_week)
@@ -188,26 +225,26 @@ def activation_series(spark: SparkSession, root: str, verify: bool = True) -> Da
     return s.series
 
 
-def activation_series_by_region(spark: SparkSession, root: str) -> DataFrame:
+def activation_series_by_region(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Wide weekly activation series per region and activation type."""
-    return _study(spark, root).series_by_region
+    return _study(spark, root, config).series_by_region
 
 
-def activation_control_totals(spark: SparkSession, root: str) -> DataFrame:
+def activation_control_totals(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Totals reconciling the wide series with the long weekly counts."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return activations.control_totals(s.series, s.weekly_activations, s.config.last_week)
 
 
-def activation_lags(spark: SparkSession, root: str) -> DataFrame:
+def activation_lags(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Organic activations one and two weeks earlier, first weeks back-filled."""
-    lagged = add_lags(_study(spark, root).series, "organic", (1, 2), ACTIVATION_KEYS)
+    lagged = add_lags(_study(spark, root, config).series, "organic", (1, 2), ACTIVATION_KEYS)
     return lagged.select("activation_type", "week", "organic", "organic_lag1", "organic_lag2")
 
 
-def series_positions(spark: SparkSession, root: str) -> DataFrame:
+def series_positions(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Zero-based step per week and number of pre-launch weeks per series."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return series_position(s.series, ACTIVATION_KEYS, s.config.launch).select(
         "activation_type", "week", "step", "pre_launch_weeks"
     )
@@ -216,29 +253,25 @@ def series_positions(spark: SparkSession, root: str) -> DataFrame:
 # Least-squares counterfactual --------------------------------------------------
 
 
-def fit_ols_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def fit_ols_models(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Per series, the least-squares line of managed on organic up to the launch week."""
-    models = _study(spark, root).ols_models()
-    if out is not None:
-        write_partitioned(models, out)
-        return spark.read.parquet(out)
-    return models
+    return _written(_study(spark, root, config).ols_models(), out, "ols-models")
 
 
-def ols_predictions(spark: SparkSession, root: str) -> DataFrame:
+def ols_predictions(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Least-squares predictions and errors for every series week, split at launch."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return ols.predict_ols(s.series, s.ols_models(), ACTIVATION_KEYS, s.config.launch)
 
 
-def ols_metrics(spark: SparkSession, root: str) -> DataFrame:
+def ols_metrics(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """MAE, MSE, RMSE and R^2 of the least-squares fit per series and split."""
-    return ols.regression_metrics(ols_predictions(spark, root), ACTIVATION_KEYS)
+    return ols.regression_metrics(ols_predictions(spark, root, config=config), ACTIVATION_KEYS)
 
 
-def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Chart lines as a long table: actual and predicted per week, split and series."""
-    scored = ols_predictions(spark, root)
+    scored = ols_predictions(spark, root, config=config)
     return scored.select(
         "activation_type",
         "week",
@@ -250,19 +283,19 @@ def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def counterfactual_ols(spark: SparkSession, root: str) -> DataFrame:
+def counterfactual_ols(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Post-launch actual and least-squares counterfactual managed activations."""
-    return _study(spark, root).ols_counterfactual()
+    return _study(spark, root, config).ols_counterfactual()
 
 
-def counterfactual_ols_by_region(spark: SparkSession, root: str) -> DataFrame:
+def counterfactual_ols_by_region(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Least-squares counterfactual fitted separately per region and activation type."""
-    return _study(spark, root).ols_counterfactual(REGION_KEYS)
+    return _study(spark, root, config).ols_counterfactual(REGION_KEYS)
 
 
-def weekly_excess_share(spark: SparkSession, root: str) -> DataFrame:
+def weekly_excess_share(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Excess of actual over rounded counterfactual activations, and its share."""
-    return report.excess_share(_study(spark, root).ols_counterfactual())
+    return report.excess_share(_study(spark, root, config).ols_counterfactual())
 
 
 # Volumes -------------------------------------------------------------------------
@@ -274,43 +307,43 @@ def _cohort_rows(df: DataFrame, cohort: str) -> DataFrame:
     )
 
 
-def weekly_existing_volume(spark: SparkSession, root: str) -> DataFrame:
+def weekly_existing_volume(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly and running rides of existing riders with a managed main profile."""
-    return _cohort_rows(_study(spark, root).cohort_volumes(), "existing")
+    return _cohort_rows(_study(spark, root, config).cohort_volumes(), "existing")
 
 
-def weekly_converted_volume(spark: SparkSession, root: str) -> DataFrame:
+def weekly_converted_volume(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly and running rides of converted managed riders activated since launch."""
-    return _cohort_rows(_study(spark, root).cohort_volumes(), "converted")
+    return _cohort_rows(_study(spark, root, config).cohort_volumes(), "converted")
 
 
-def weekly_new_volume(spark: SparkSession, root: str) -> DataFrame:
+def weekly_new_volume(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly and running rides of new managed riders activated since launch."""
-    return _cohort_rows(_study(spark, root).cohort_volumes(), "new")
+    return _cohort_rows(_study(spark, root, config).cohort_volumes(), "new")
 
 
-def weekly_existing_volume_program_only(spark: SparkSession, root: str) -> DataFrame:
+def weekly_existing_volume_program_only(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly and running program rides (no personal rides) of managed existing riders."""
-    return _cohort_rows(_study(spark, root).cohort_volumes(program_only=True), "existing")
+    return _cohort_rows(_study(spark, root, config).cohort_volumes(program_only=True), "existing")
 
 
-def weekly_cohort_volume_end_of_day(spark: SparkSession, root: str) -> DataFrame:
+def weekly_cohort_volume_end_of_day(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Converted and new volumes with the activation bound at the end of Sunday."""
-    vols = _study(spark, root).cohort_volumes(cutoff="end_of_day")
+    vols = _study(spark, root, config).cohort_volumes(cutoff="end_of_day")
     return vols.where(F.col("cohort").isin("converted", "new")).select(
         "cohort", "week", "volume", "cum_volume"
     )
 
 
-def weekly_subcohort_volume(spark: SparkSession, root: str) -> DataFrame:
+def weekly_subcohort_volume(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Distinct rides and riders per sub-cohort and week, in one pass."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return volumes.subcohort_weekly_volume(s.member_rides, s.cohorts, s.config)
 
 
-def window_distinct_riders(spark: SparkSession, root: str) -> DataFrame:
+def window_distinct_riders(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Distinct rides of new managed riders in the last complete report week."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return volumes.window_distinct_rides(s.member_rides, s.cohorts, s.config)
 
 
@@ -318,53 +351,56 @@ def window_distinct_riders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incrementality_report_ols(
-    spark: SparkSession, root: str, csv_out: str | None = None, table: str | None = None
+    spark: SparkSession, root: str, csv_out: str | None = None, table: str | None = None, config: LaunchConfig = DEFAULT
 ) -> DataFrame:
     """The weekly incrementality report with the least-squares counterfactual."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     result = s.report(s.ols_counterfactual())
-    _publish(result, csv_out, table)
-    return result
+    return _publish(result, csv_out, table)
 
 
-def incrementality_report_unrounded(spark: SparkSession, root: str) -> DataFrame:
+def incrementality_report_unrounded(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """The least-squares report without any rounding, as older versions computed it."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return s.report(s.ols_counterfactual(), rounding=False)
 
 
 def incrementality_report_by_region_ols(
-    spark: SparkSession, root: str, table: str | None = None
+    spark: SparkSession, root: str, table: str | None = None, config: LaunchConfig = DEFAULT
 ) -> DataFrame:
     """The least-squares report computed per region, all regions in one job.
 
     With ``table`` the report replaces that catalog table, partitioned by a
     folder-safe key of the region.
     """
-    result = _study(spark, root).report_by_region()
+    result = _written(_study(spark, root, config).report_by_region(), None, "region-report")
     if table is not None:
         keyed = result.withColumn("region_key", partition_key("region"))
         replace_table(keyed, table, ["region_key"])
     return result
 
 
-def _publish(result: DataFrame, csv_out: str | None, table: str | None) -> None:
+def _publish(result: DataFrame, csv_out: str | None, table: str | None) -> DataFrame:
+    """Computes a weekly report once, writes it and returns what was written."""
+    result = _written(result, None, "report")
+    csv_out = _run_output(result.sparkSession, csv_out, "report-csv")
     if csv_out is not None:
         write_csv(result, csv_out, order_by=["week"])
     if table is not None:
         replace_table(result, table)
+    return result
 
 
-def existing_attribution(spark: SparkSession, root: str) -> DataFrame:
+def existing_attribution(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly incremental rides of managed existing riders from the existing lift."""
-    return incrementality_report_ols(spark, root).select(
+    return incrementality_report_ols(spark, root, config=config).select(
         "week", "existing_volume", "existing_cum_volume", "existing_lift", "existing_inc"
     )
 
 
-def converted_attribution(spark: SparkSession, root: str) -> DataFrame:
+def converted_attribution(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly counterfactual and additional rides of converted riders, and their increments."""
-    return incrementality_report_ols(spark, root).select(
+    return incrementality_report_ols(spark, root, config=config).select(
         "week",
         "converted_volume",
         "converted_cum_volume",
@@ -376,9 +412,9 @@ def converted_attribution(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def new_attribution(spark: SparkSession, root: str) -> DataFrame:
+def new_attribution(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly counterfactual and additional rides of new riders, and their increments."""
-    return incrementality_report_ols(spark, root).select(
+    return incrementality_report_ols(spark, root, config=config).select(
         "week",
         "new_volume",
         "new_cum_volume",
@@ -393,30 +429,35 @@ def new_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_lifts(
-    spark: SparkSession, root: str, out: str | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    quarantine: str | None = None,
+    entered: DataFrame | None = None,
+    config: LaunchConfig = DEFAULT,
 ) -> DataFrame:
-    """Resolve the lift table to the latest valid entry per week."""
-    s = _study(spark, root)
-    resolved = lifts.resolve_lifts(s.sources.lifts)
-    if quarantine is not None:
-        write_partitioned(lifts.validate_lifts(s.sources.lifts), quarantine)
-    if out is not None:
-        write_partitioned(resolved, out)
-        return spark.read.parquet(out)
-    return resolved
+    """Resolve the lift table, with newly ``entered`` rows, to the latest valid entry per week."""
+    rows = lifts.append_lifts_distinct(_study(spark, root, config).sources.lifts, entered)
+    _written(lifts.validate_lifts(rows), quarantine, "rejected-lifts")
+    return _written(lifts.resolve_lifts(rows), out, "lifts")
 
 
-def validate_lifts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def validate_lifts(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Lift rows set aside by the upsert: bad week key, superseded or conflicting."""
-    rejected = lifts.validate_lifts(_study(spark, root).sources.lifts)
-    if out is not None:
-        write_partitioned(rejected, out)
-    return rejected
+    rejected = lifts.validate_lifts(_study(spark, root, config).sources.lifts)
+    return _written(rejected, out, "rejected-lifts")
 
 
-def append_lifts_distinct(spark: SparkSession, root: str, csv_out: str | None = None) -> DataFrame:
-    """Older lift maintenance: every distinct entered row is kept."""
-    rows = lifts.append_lifts_distinct(_study(spark, root).sources.lifts)
+def append_lifts_distinct(
+    spark: SparkSession,
+    root: str,
+    csv_out: str | None = None,
+    entered: DataFrame | None = None,
+    config: LaunchConfig = DEFAULT,
+) -> DataFrame:
+    """Older lift maintenance: newly ``entered`` rows are appended and every distinct row is kept."""
+    rows = lifts.append_lifts_distinct(_study(spark, root, config).sources.lifts, entered)
+    csv_out = _run_output(spark, csv_out, "all-lifts")
     if csv_out is not None:
         write_csv(rows, csv_out, order_by=["week", "entered_at"])
     return rows
@@ -437,73 +478,64 @@ def history_window_rows(study: Study) -> DataFrame:
     )
 
 
-def refresh_volume_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def refresh_volume_history(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Fold the window's weekly cohort volumes into the stored history.
 
-    With ``out`` the history is kept as a table partitioned by week: the
-    window's week partitions are overwritten dynamically, so a rerun or a
-    restart over the same window leaves the table unchanged.
+    The history is a table partitioned by week at ``out``. If it exists, only the window's weeks are
+    overwritten and all others stay as they are stored; else it starts from the source copy.
     """
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     fresh = history_window_rows(s)
     merged = lifts.refresh_history(
         s.sources.volume_history, fresh, s.config.history_start, s.config.history_end
     )
-    if out is not None:
-        write_partitioned(merged, out, ["week"], dynamic=True)
-        return spark.read.parquet(out)
-    return merged
+    path = _run_output(spark, out, "volume-history")
+    if path is None:
+        return merged
+    stored = read_stored(spark, path, merged.schema)
+    write_partitioned(merged if stored is None else fresh.select(*merged.columns), path, ["week"], dynamic=True)
+    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
 
 
 # Source checks ---------------------------------------------------------------------
 
 
-def source_date_coverage(spark: SparkSession, root: str) -> DataFrame:
+def source_date_coverage(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Earliest and latest ``ds`` and row count of each day-partitioned source."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return checks.source_date_coverage({n: s.sources.table(n) for n in DAY_PARTITIONED})
 
 
-def repeated_source_rows(spark: SparkSession, root: str) -> DataFrame:
+def repeated_source_rows(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Exact repeated rows of every source table."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return checks.repeated_source_rows({n: s.sources.table(n) for n in SOURCES})
 
 
-def column_profile_activities(spark: SparkSession, root: str) -> DataFrame:
+def column_profile_activities(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Row and non-null counts per column of the ride table."""
-    return checks.column_profile(_study(spark, root).sources.activities)
+    return checks.column_profile(_study(spark, root, config).sources.activities)
 
 
-def seasonal_share(spark: SparkSession, root: str) -> DataFrame:
+def seasonal_share(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Share of two years' qualifying program rides per ISO week of the year."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     return checks.seasonal_share(s.sources.activities, s.config.season_start, s.config.season_end)
 
 
-def weekly_distinct_riders_by_region(spark: SparkSession, root: str) -> DataFrame:
+def weekly_distinct_riders_by_region(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Distinct riders and rides per week, region and ride kind."""
-    return checks.weekly_riders_by_region(_study(spark, root).qualifying)
+    return checks.weekly_riders_by_region(_study(spark, root, config).qualifying)
 
 
-def approx_weekly_distinct_riders(spark: SparkSession, root: str) -> DataFrame:
+def approx_weekly_distinct_riders(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Approximate distinct riders per week and region (HyperLogLog++)."""
-    return checks.approx_weekly_riders(_study(spark, root).qualifying)
+    return checks.approx_weekly_riders(_study(spark, root, config).qualifying)
 
 
 # ARIMAX counterfactual --------------------------------------------------------------
 
 
-def _model_folder(spark: SparkSession, out: str | None, label: str) -> str | None:
-    """Where to store a model table: ``out``, else a run folder if one is configured."""
-    if out is not None:
-        return out
-    try:
-        return run_folder(spark, label)
-    except RuntimeError:
-        return None
-
-
 def _store(spark: SparkSession, models: DataFrame, path: str | None, keys) -> DataFrame:
     """Store the model table (standard errors included) and return its model columns."""
     if path is not None:
@@ -512,71 +544,70 @@ def _store(spark: SparkSession, models: DataFrame, path: str | None, keys) -> Da
     return models.select(*keys, *MODEL_COLUMNS)
 
 
-def train_arimax_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def train_arimax_models(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Fit one regression-with-AR-errors model per activation series; store the table.
 
     The table goes to ``out``, or to a fresh folder under the session's
     checkpoint folder; the stored table is what the job returns.
     """
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     models = arimax.fit_models(s.series, ACTIVATION_KEYS, s.config)
-    return _store(spark, models, _model_folder(spark, out, "arimax-models"), ACTIVATION_KEYS)
+    return _store(spark, models, _run_output(spark, out, "arimax-models"), ACTIVATION_KEYS)
 
 
-def train_arimax_by_region(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def train_arimax_by_region(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Fit the ARIMAX model for every region and activation type in one job."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     models = arimax.fit_models(s.series_by_region, REGION_KEYS, s.config)
-    return _store(spark, models, _model_folder(spark, out, "arimax-region-models"), REGION_KEYS)
+    return _store(spark, models, _run_output(spark, out, "arimax-region-models"), REGION_KEYS)
 
 
-def _stored_models(spark: SparkSession, root: str, models_path: str | None) -> DataFrame:
+def _stored_models(study: Study, models_path: str | None) -> DataFrame:
     """The stored model table with standard errors; fitted and stored first if absent."""
     if models_path is None:
-        s = _study(spark, root)
-        models = arimax.fit_models(s.series, ACTIVATION_KEYS, s.config)
-        path = _model_folder(spark, None, "arimax-models")
-        if path is None:
+        models = arimax.fit_models(study.series, ACTIVATION_KEYS, study.config)
+        models_path = _run_output(study.spark, None, "arimax-models")
+        if models_path is None:
             return models
-        arimax.save_models(models, path)
-        models_path = path
-    return arimax.load_models(spark, models_path, ACTIVATION_KEYS)
+        arimax.save_models(models, models_path)
+    return arimax.load_models(study.spark, models_path, ACTIVATION_KEYS)
 
 
 def score_counterfactual(
-    spark: SparkSession, root: str, models_path: str | None = None, csv_out: str | None = None
+    spark: SparkSession, root: str, models_path: str | None = None, csv_out: str | None = None, config: LaunchConfig = DEFAULT
 ) -> DataFrame:
     """Post-launch counterfactual from the stored ARIMAX models.
 
     Reads the model table at ``models_path`` (training and storing it first
     when none is given); with ``csv_out`` writes one CSV per activation type.
     """
-    s = _study(spark, root)
-    scored = arimax.forecast(s.series, _stored_models(spark, root, models_path), ACTIVATION_KEYS, s.config)
+    s = _study(spark, root, config)
+    scored = arimax.forecast(s.series, _stored_models(s, models_path), ACTIVATION_KEYS, s.config)
+    csv_out = _run_output(spark, csv_out, "counterfactual")
     if csv_out is not None:
         write_csv(scored, csv_out, order_by=["week"], partition_by=["activation_type"])
     return scored
 
 
-def arimax_in_sample(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+def arimax_in_sample(spark: SparkSession, root: str, models_path: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """In-sample one-step predictions of each stored ARIMAX model."""
-    s = _study(spark, root)
-    return arimax.in_sample(s.series, _stored_models(spark, root, models_path), ACTIVATION_KEYS, s.config)
+    s = _study(spark, root, config)
+    return arimax.in_sample(s.series, _stored_models(s, models_path), ACTIVATION_KEYS, s.config)
 
 
-def arimax_metrics(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+def arimax_metrics(spark: SparkSession, root: str, models_path: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Train and post-launch error metrics of the ARIMAX counterfactual."""
-    s = _study(spark, root)
-    models = _stored_models(spark, root, models_path)
+    s = _study(spark, root, config)
+    models = _stored_models(s, models_path)
     fitted = arimax.in_sample(s.series, models, ACTIVATION_KEYS, s.config)
     scored = arimax.forecast(s.series, models, ACTIVATION_KEYS, s.config)
     return arimax.metrics(fitted, scored, ACTIVATION_KEYS)
 
 
-def arimax_summary(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+def arimax_summary(spark: SparkSession, root: str, models_path: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Coefficients, standard errors, likelihood, AIC/BIC and residual checks per model."""
-    s = _study(spark, root)
-    models = _stored_models(spark, root, models_path)
+    s = _study(spark, root, config)
+    models = _stored_models(s, models_path)
     fitted = arimax.in_sample(s.series, models, ACTIVATION_KEYS, s.config)
     return arimax.summary(models, fitted, ACTIVATION_KEYS)
 
@@ -587,22 +618,22 @@ def incrementality_report(
     models_path: str | None = None,
     csv_out: str | None = None,
     table: str | None = None,
+    config: LaunchConfig = DEFAULT,
 ) -> DataFrame:
     """The weekly incrementality report with the ARIMAX counterfactual."""
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     counterfactual = arimax.forecast(
-        s.series, _stored_models(spark, root, models_path), ACTIVATION_KEYS, s.config
+        s.series, _stored_models(s, models_path), ACTIVATION_KEYS, s.config
     )
     result = s.report(counterfactual)
-    _publish(result, csv_out, table)
-    return result
+    return _publish(result, csv_out, table)
 
 
 # Streaming ----------------------------------------------------------------------------
 
 
 def stream_qualifying_activities(
-    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None, config: LaunchConfig = DEFAULT
 ) -> DataFrame:
     """Run the qualifying-ride stream over the arriving ride files; return the sink.
 
@@ -612,27 +643,27 @@ def stream_qualifying_activities(
     folder = folder or run_folder(spark, "stream-qualifying")
     rides = streams.read_ride_stream(spark, streams.stream_source_path(root), max_files_per_trigger)
     query = streams.start_qualifying_sink(
-        rides, f"{folder}/sink", f"{folder}/checkpoint", since=DEFAULT.activity_since
+        rides, f"{folder}/sink", f"{folder}/checkpoint", since=config.activity_since
     )
     query.awaitTermination()
     return streams.read_qualifying_sink(spark, f"{folder}/sink")
 
 
 def stream_weekly_program_rides(
-    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None, config: LaunchConfig = DEFAULT
 ) -> DataFrame:
     """Run the weekly program-ride count stream; return the current counts."""
     folder = folder or run_folder(spark, "stream-weekly")
     rides = streams.read_ride_stream(spark, streams.stream_source_path(root), max_files_per_trigger)
     query = streams.start_weekly_program_rides(
-        rides, f"{folder}/sink", f"{folder}/checkpoint", since=DEFAULT.activity_since
+        rides, f"{folder}/sink", f"{folder}/checkpoint", since=config.activity_since
     )
     query.awaitTermination()
     return streams.read_weekly_program_rides(spark, f"{folder}/sink")
 
 
 def incrementality_report_by_region(
-    spark: SparkSession, root: str, models_path: str | None = None, table: str | None = None
+    spark: SparkSession, root: str, models_path: str | None = None, table: str | None = None, config: LaunchConfig = DEFAULT
 ) -> DataFrame:
     """The ARIMAX report per region: one model per (region, activation type), all in one job.
 
@@ -640,10 +671,10 @@ def incrementality_report_by_region(
     storing it first when none is given).  A series whose model could not be
     fitted has no counterfactual, so its shares and dependent columns are null.
     """
-    s = _study(spark, root)
+    s = _study(spark, root, config)
     if models_path is None:
         models = arimax.fit_models(s.series_by_region, REGION_KEYS, s.config)
-        path = _model_folder(spark, None, "arimax-region-models")
+        path = _run_output(spark, None, "arimax-region-models")
         if path is not None:
             arimax.save_models(models, path)
             models = arimax.load_models(spark, path, REGION_KEYS)

@@ -306,19 +306,19 @@ def forecast_residuals(phi: list[float], d: int, tail_u: list[float], steps: int
     return out
 
 
-def fit_series_frame(pdf, keys: list[str], orders: dict[str, tuple[int, int]]):
-    """Fit one series given as a pandas frame of (keys, week, managed, organic).
+def fit_series_frame(pdf, keys: list[str], orders: dict[str, tuple[int, int]], launch):
+    """Fit the weeks before ``launch`` of one series: a pandas frame of (keys, week, managed, organic).
 
     Runs inside ``applyInPandas``: one call per series, whose size is bounded
     by the number of training weeks.  Returns a one-row pandas frame.
     """
     import pandas as pd
 
-    pdf = pdf.sort_values("week")
     first = pdf.iloc[0]
+    pdf = pdf[pdf["week"] < launch].sort_values("week")
     order = orders.get(first["activation_type"])
     row = {k: first[k] for k in keys}
-    row.update(n_obs=len(pdf), train_end=pdf["week"].max())
+    row.update(n_obs=len(pdf), train_end=pdf["week"].max() if len(pdf) else None)
     if order is None:
         fit = ArimaxFit(None, None, len(pdf), "no_order")
     else:

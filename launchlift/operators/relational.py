@@ -45,16 +45,6 @@ def running_sum(
     return df.withColumn(name or f"cum_{column}", total)
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Remove exact repeats (null equals null), optionally on a projection."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
-def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Left equi-join of a lookup keyed by ``on``; the lookup must be unique on it."""
-    return df.join(lookup, list(on), how)
-
-
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key.
 

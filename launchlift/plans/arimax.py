@@ -33,18 +33,18 @@ def model_schema(keys: Sequence[str]) -> StructType:
 
 
 def fit_models(series: DataFrame, keys: Sequence[str], config: LaunchConfig) -> DataFrame:
-    """Fit one model per series on its pre-launch weeks; one model row per series."""
+    """Fit one model per series on its pre-launch weeks; one model row per series.
+
+    A series that starts after the launch has no such week; its row says so.
+    """
     keys = list(keys)
     orders = {name: (p, d) for name, p, d in config.arimax_orders}
-    train = series.where(F.col("week") < F.lit(config.launch)).select(
-        *keys, "week", "managed", "organic"
-    )
-    fit = estimator.fit_series_frame
+    fit, launch = estimator.fit_series_frame, config.launch
 
     def fit_group(pdf):
-        return fit(pdf, keys, orders)
+        return fit(pdf, keys, orders, launch)
 
-    return train.groupBy(*keys).applyInPandas(fit_group, model_schema(keys))
+    return series.select(*keys, "week", "managed", "organic").groupBy(*keys).applyInPandas(fit_group, model_schema(keys))
 
 
 def save_models(models: DataFrame, path: str) -> None:
@@ -112,7 +112,7 @@ def forecast(
         "_h", F.floor(F.datediff(F.lit(last_week), F.col("train_end")) / 7).cast("int")
     ).where(F.col("_h") >= 1)
     hist = F.expr(
-        "CASE WHEN d = 0 THEN tail_u ELSE "
+        "CASE WHEN d = 0 THEN tail_u WHEN p = 0 THEN slice(tail_u, 1, 0) ELSE "
         "transform(sequence(1, p), i -> tail_u[i] - tail_u[i - 1]) END"
     )
     recursion = F.expr(
@@ -174,7 +174,8 @@ def summary(models: DataFrame, fitted: DataFrame, keys: Sequence[str]) -> DataFr
     ok = models.where(F.col("status") == "ok")
     names = F.expr(
         "concat(CASE WHEN d = 0 THEN array('intercept') ELSE array() END, array('beta'), "
-        "transform(sequence(1, p), i -> concat('phi_', CAST(i AS STRING))), array('sigma2'))"
+        "CASE WHEN p = 0 THEN array() ELSE transform(sequence(1, p), i -> concat('phi_', CAST(i AS STRING))) END, "
+        "array('sigma2'))"
     )
     values = F.expr(
         "concat(CASE WHEN d = 0 THEN array(intercept) ELSE array() END, array(beta), phi, array(sigma2))"

@@ -35,12 +35,12 @@ FINISHED = "finished"
 
 
 def qualifying_condition() -> F.Column:
-    """Finished (exact text), not concierge, paid; nulls fail."""
-    return (
-        is_exactly("status", FINISHED)
-        & F.coalesce(~F.col("is_concierge"), F.lit(False))
-        & F.col("payment").isNotNull()
-    )
+    """Finished (exact text), not concierge, paid.
+
+    For use in filters, where a null fails like a false; so the plain comparisons
+    reach the Parquet scan.
+    """
+    return (F.col("status") == FINISHED) & ~F.col("is_concierge") & F.col("payment").isNotNull()
 
 
 def qualifying_activities(activities: DataFrame, since: str | None) -> DataFrame:
@@ -52,7 +52,7 @@ def qualifying_activities(activities: DataFrame, since: str | None) -> DataFrame
     rides = scan_since(activities, since).where(
         qualifying_condition() & F.col("is_program").isNotNull()
     )
-    return rides.dropDuplicates(["activity_id"]).select(
+    marked = rides.select(
         "activity_id",
         "entity_id",
         "requested_at",
@@ -61,6 +61,7 @@ def qualifying_activities(activities: DataFrame, since: str | None) -> DataFrame
         F.when(F.col("is_program"), F.lit("program")).otherwise(F.lit("personal")).alias("kind"),
         "ds",
     )
+    return marked.repartition("activity_id").distinct()
 
 
 def enterprise_recorded(qualifying: DataFrame, enterprise: DataFrame, since: str | None) -> DataFrame:
@@ -193,12 +194,12 @@ def profile_first_activation(
 def entity_first_activation(
     activities: DataFrame, members: DataFrame, since: str | None
 ) -> DataFrame:
-    """Each member's first qualifying program ride over the long history."""
-    rides = (
-        scan_since(activities, since)
-        .where(qualifying_condition() & F.coalesce(F.col("is_program"), F.lit(False)))
-        .join(members, "entity_id", "left_semi")
-    )
+    """Each member's first qualifying program ride over the long history.
+
+    Rides are reduced to one row per rider before the join, so that a rider with very many
+    rides is no burden to one task.
+    """
+    rides = scan_since(activities, since).where(qualifying_condition() & F.col("is_program"))
     first = rides.groupBy("entity_id").agg(F.min("requested_at").alias("first_activated_at"))
     return members.join(first, "entity_id", "left")
 
@@ -324,7 +325,6 @@ def activity_profile_times(
 
 def labelled_rides(
     member_rides: DataFrame,
-    users: DataFrame,
     ride_classes: DataFrame,
     times: DataFrame,
     cohorts: DataFrame,
@@ -332,17 +332,12 @@ def labelled_rides(
 ) -> DataFrame:
     """The labelled ride table: one row per member ride with a users row.
 
-    Ride-grain attributes join on ``activity_id``; the own profile's times join
-    once on ``profile_id``; every entity-grain attribute (main profile, its
-    times, signup, cohort) is assembled first at entity grain and joined once
-    on ``entity_id``.
+    Program rides get their profile's times first and join on ``activity_id``; every
+    entity-grain attribute (main profile, its times, signup, cohort) is assembled at entity
+    grain and joined once on ``entity_id``. Cohorts hold just the members with a users row.
+    ``ds`` is the day of the request.
     """
-    rides = member_rides.join(users.select("entity_id"), "entity_id", "left_semi")
-    own = rides.join(
-        ride_classes.select("activity_id", "profile_id", "program_type", "program_class"),
-        "activity_id",
-        "left",
-    ).join(
+    classes = ride_classes.select("activity_id", "profile_id", "program_type", "program_class").join(
         times.select(
             "profile_id",
             F.col("created_at").alias("profile_created_at"),
@@ -351,6 +346,7 @@ def labelled_rides(
         "profile_id",
         "left",
     )
+    own = member_rides.join(classes, "activity_id", "left")
     entity = cohorts.join(
         times.select(
             F.col("profile_id").alias("main_profile_id"),
@@ -359,11 +355,11 @@ def labelled_rides(
         "main_profile_id",
         "left",
     )
-    out = own.join(entity, "entity_id", "left")
+    out = own.join(entity, "entity_id")
     return out.select(
         "entity_id",
         "activity_id",
-        F.to_date("ds").alias("ds"),
+        F.to_date("requested_at").alias("ds"),
         "requested_at",
         "region",
         "is_program",

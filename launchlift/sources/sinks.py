@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_csv(
@@ -48,6 +49,8 @@ def write_partitioned(
     ``dynamic=True`` replaces just the partitions present in ``df`` and keeps
     every other partition, which makes a rerun over the same window a no-op.
     """
+    if partition_by:  # else every task writes a file into every partition
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -82,17 +85,6 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/launchlift/{label}-{uuid.uuid4().hex}"
 
 
-def partition_key(column: str, limit: int = 100):
-    """A folder-safe partition value: the text itself, or a prefix plus a hash.
-
-    Values longer than ``limit`` characters would exceed file-name limits as
-    partition folders, so they are cut to 64 characters and made unique with
-    a SHA-256 prefix.  The full value stays in its own column.
-    """
-    from pyspark.sql import functions as F
-
-    c = F.col(column)
-    short = F.length(c) <= limit
-    return F.when(short, c).otherwise(
-        F.concat(F.substring(c, 1, 64), F.lit("~"), F.substring(F.sha2(c, 256), 1, 16))
-    )
+def partition_key(column: str) -> Column:
+    """A folder-safe partition value for any text: its SHA-256. The text stays in its own column."""
+    return F.sha2(F.col(column), 256)

@@ -8,9 +8,9 @@ into partition pruning when the table is laid out by ``ds``).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +18,8 @@ from launchlift.schemas import SOURCES
 
 
 def source_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: a Parquet file or folder."""
-    single = os.path.join(root, f"{name}.parquet")
-    if root.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    """Location of table ``name`` under ``root``: a Parquet file or folder, on any file system."""
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,6 +27,16 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCES[name]).parquet(source_path(root, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A stored Parquet table, or None if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scan_since(df: DataFrame, since: str | None, ds: str = "ds") -> DataFrame:
     """Keep rows whose ``ds`` day text is on or after ``since``.
 

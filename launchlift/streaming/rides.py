@@ -8,26 +8,20 @@ survive restarts from their checkpoint:
   recognised by (``ds``, ``activity_id``); the anti-join reads only the sink
   partitions of the days present in the batch.  Replaying a batch after a
   failure therefore adds nothing, and no unbounded state is kept.
-* ``start_weekly_program_rides`` counts distinct program rides per Monday week
-  and region.  Rides may arrive up to ``lateness`` after their request; the
-  watermark keeps each week's state open that long (plus one day, since
-  arrival is known only to the day), and updated counts are appended with
-  their batch id so the latest row per key is the current count.
+* ``start_weekly_program_rides`` keeps the program rides the same way, and the weekly counts
+  are taken from that table. A ride counts however late or out of order its file arrives.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from launchlift.functions.dates import week_start
-from launchlift.operators.relational import top_per_key
 from launchlift.plans.facts import qualifying_condition
 from launchlift.schemas import ACTIVITIES
+from launchlift.sources.tables import read_stored
 
 QUALIFYING_COLUMNS = ["activity_id", "entity_id", "requested_at", "region", "payment", "kind", "ds"]
 QUALIFYING_SCHEMA = (
@@ -37,11 +31,8 @@ QUALIFYING_SCHEMA = (
 
 
 def stream_source_path(root: str, name: str = "activities") -> str:
-    """Folder of arriving files for ``name``, or a glob over single-file tables."""
-    folder = os.path.join(root, name)
-    if os.path.isdir(folder) or root.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")):
-        return folder
-    return os.path.join(root, f"{name}*.parquet")
+    """Where files of ``name`` arrive: the table's own file or folder, and files named after it."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
 
 
 def read_ride_stream(
@@ -69,17 +60,10 @@ def qualifying_rows(rides: DataFrame, since: str | None) -> DataFrame:
     )
 
 
-def _stored_keys(spark: SparkSession, sink: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("activity_id bigint, ds string").parquet(sink)
-    except AnalysisException:
-        return None
-
-
 def _append_new_rides(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["activity_id"])
-        stored = _stored_keys(batch.sparkSession, sink)
+        stored = read_stored(batch.sparkSession, sink, "activity_id bigint, ds string")
         if stored is not None:
             # The days of one micro-batch are bounded by the calendar, and the
             # filter prunes the sink to those day partitions.
@@ -114,55 +98,22 @@ def read_qualifying_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(QUALIFYING_SCHEMA).parquet(sink).select(*QUALIFYING_COLUMNS)
 
 
-def weekly_program_counts(rides: DataFrame, lateness: str = "10 days", since: str | None = "2025-01-01") -> DataFrame:
-    """Streaming distinct program rides per (Monday week, region).
-
-    The watermark needs a zoned timestamp, so it runs on a cast copy of the
-    request time that only orders events; the week itself comes from the
-    stored wall-clock time.  Deduplication state is evicted by the
-    watermark; the per-week counts are one row per week and region, bounded
-    by the calendar.
-    """
-    amount, unit = lateness.split()
-    delay = f"{int(amount) + 1} {unit}"
-    program = (
-        qualifying_rows(rides, since)
-        .where((F.col("kind") == "program") & F.col("requested_at").isNotNull())
-        .withColumn("event_time", F.col("requested_at").cast("timestamp"))
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["activity_id", "event_time"])
-    )
-    return program.groupBy(week_start("requested_at").alias("week"), "region").agg(
-        F.count(F.lit(1)).alias("rides")
-    )
-
-
 def start_weekly_program_rides(
     rides: DataFrame,
     sink: str,
     checkpoint: str,
-    lateness: str = "10 days",
     since: str | None = "2025-01-01",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that appends updated weekly counts with their batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
-
-    writer = (
-        weekly_program_counts(rides, lateness, since)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start the stream that keeps the rides behind :func:`read_weekly_program_rides`."""
+    counted = (F.col("is_program")) & F.col("requested_at").isNotNull()
+    return start_qualifying_sink(rides.where(counted), sink, checkpoint, since, available_now)
 
 
 def read_weekly_program_rides(spark: SparkSession, sink: str) -> DataFrame:
-    """Current count per (week, region): the row of the latest batch."""
-    updates = spark.read.schema("week date, region string, rides bigint, batch_id bigint").parquet(sink)
-    latest = top_per_key(updates, ["week", "region"], [F.col("batch_id").desc(), F.col("rides").desc()])
-    return latest.select("week", "region", F.col("rides").cast("long"))
+    """Current count of rides per (Monday week, region)."""
+    return (
+        read_qualifying_sink(spark, sink)
+        .groupBy(week_start("requested_at").alias("week"), "region")
+        .agg(F.count(F.lit(1)).alias("rides"))
+    )

@@ -162,7 +162,6 @@ class Study:
     def activity_facts(self) -> DataFrame:
         return facts.labelled_rides(
             self.member_rides,
-            self.sources.users,
             self.ride_classes,
             self.profile_times,
             self.cohorts,

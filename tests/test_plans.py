@@ -11,9 +11,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _formatted(df) -> str:
+    """The formatted physical plan, which lists all pushed filters."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_day_bound_is_pushed_into_the_scan(spark):
-    plan = _plan(jobs.qualifying_activities(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(ds), GreaterThanOrEqual(ds,2025-01-01)" in plan
+    plan = _formatted(jobs.qualifying_activities(spark, data_dir("sf0.001")))
+    pushed = next(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    for part in ("GreaterThanOrEqual(ds,2025-01-01)", "EqualTo(status,finished)", "IsNotNull(payment)"):
+        assert part in pushed
 
 
 def test_fact_build_has_no_nested_loop_or_python(spark):
