@@ -82,7 +82,7 @@ class Codec:
         self.vocabulary = vocabulary
         self.packed = {token: i.to_bytes(4, "little") for token, i in vocabulary.ids.items()}
         self.chunks = Cache(lambda chunk: self.split(regular_chunk(chunk)))
-        self.words = Cache(self.merged)
+        self.words = Cache(self.merged, entries=80_000)  # parts of chunks that aren't one word
 
     def merged(self, text: str) -> bytes:
         """Packed ids of one word."""

@@ -24,7 +24,7 @@ from launchlift.llm.vocabulary import WORDS, Cache, Irregular, Vocabulary, load_
 SPACES = regex.compile(r"\s{2,}")
 CONTRACTIONS = ("'re", "'ve", "'ll")
 #: Token pairs whose verdict is kept.
-PAIR_ENTRIES = 1_000_000
+PAIR_ENTRIES = 400_000
 
 
 class PrefixCounts:
@@ -33,7 +33,7 @@ class PrefixCounts:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.words = Cache(self.word_counts)
+        self.words = Cache(self.word_counts, entries=160_000)
         self.totals = Cache(lambda chunk: sum(self.words[w][-1] for w in WORDS.findall(regular_chunk(chunk))))
 
     def apart(self, left: bytes, right: bytes) -> bool:

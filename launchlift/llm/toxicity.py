@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents per class that the machine is trained on.
-TRAINING_DOCUMENTS = 2_000
+TRAINING_DOCUMENTS = 1_500
 LANDMARKS = 200
 TRAINING_WORDS = 4_500
 TURNS = 3
@@ -38,7 +38,7 @@ GAP = 0.6
 WINDOW = 16
 CLASSES = 40
 #: Word scores that a Python process keeps.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 150_000
 #: Signs that often stand for letters.
 LOOKALIKES = dict(zip("013457@$", "oieastas"))
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")

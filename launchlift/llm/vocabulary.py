@@ -16,7 +16,7 @@ import regex
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Entries that a cache holds before it starts afresh, and the longest text that it keeps.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 340_000
 CACHE_CHARS = 64
 
 
@@ -37,14 +37,15 @@ class Irregular(Exception):
 class Cache(dict):
     """Results by text. ``make`` computes missing ones; the size stays bounded."""
 
-    def __init__(self, make) -> None:
+    def __init__(self, make, entries: int = CACHE_ENTRIES) -> None:
         super().__init__()
         self.make = make
+        self.entries = entries
 
     def __missing__(self, text):
         value = self.make(text)
         if len(text) <= CACHE_CHARS:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= self.entries:
                 self.clear()
             self[text] = value
         return value
