@@ -98,14 +98,11 @@ def weekly_frame(volumes: DataFrame, shares: DataFrame, lifts: DataFrame, keys:
         F.max(F.when(F.col("activation_type") == "PP", F.col("share"))).alias("pp_share"),
         F.max(F.when(F.col("activation_type") == "NP", F.col("share"))).alias("np_share"),
     )
-    # One row per calendar week: bounded by the calendar, so a broadcast is safe.
-    weekly_lifts = F.broadcast(
-        lifts.select(
+    weekly_lifts = lifts.select(
             "week",
             F.col("existing_lift").alias("existing_lift"),
             F.col("converted_lift").alias("converted_lift"),
         )
-    )
     return join_keys(wide, share_wide, [*keys, "week"], "left").join(weekly_lifts, "week", "left")
 
 

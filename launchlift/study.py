@@ -1,9 +1,8 @@
 """One study: the source tables plus parameters, wired into lazy plans.
 
 ``Study`` builds each intermediate DataFrame once and hands the same object
-to every consumer, so a query that needs members three times shares one
-sub-plan (and Spark reuses its exchanges).  Nothing here runs a Spark job;
-callers decide what to persist, write or collect.
+to every consumer.  Intermediates with several consumers are written to the session's
+checkpoint folder when first asked for, which runs Spark jobs; all else stays lazy.
 """
 
 from __future__ import annotations

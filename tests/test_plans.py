@@ -62,7 +62,7 @@ def test_day_bound_prunes_partitions_of_a_day_partitioned_table(spark, scratch):
 
     root = os.path.join(scratch, "by-day")
     read_source(spark, data_dir("sf0.001"), "activities").write.partitionBy("ds").parquet(
-        os.path.join(root, "activities")
+        os.path.join(root, "activities.parquet")
     )
     plan = _plan(facts.qualifying_activities(read_source(spark, root, "activities"), "2025-01-01"))
     assert "PartitionFilters: [isnotnull(ds" in plan and "(ds#" in plan and ">= 2025-01-01)" in plan
