@@ -98,11 +98,7 @@ def weekly_frame(volumes: DataFrame, shares: DataFrame, lifts: DataFrame, keys:
         F.max(F.when(F.col("activation_type") == "PP", F.col("share"))).alias("pp_share"),
         F.max(F.when(F.col("activation_type") == "NP", F.col("share"))).alias("np_share"),
     )
-    weekly_lifts = lifts.select(
-            "week",
-            F.col("existing_lift").alias("existing_lift"),
-            F.col("converted_lift").alias("converted_lift"),
-        )
+    weekly_lifts = lifts.select("week", "existing_lift", "converted_lift")
     return join_keys(wide, share_wide, [*keys, "week"], "left").join(weekly_lifts, "week", "left")
 
 
