@@ -121,13 +121,13 @@ def made_up_sentences(random: np.random.Generator, count: int) -> tuple[np.ndarr
         return pick(
             (f"+{number(1)} ({area}) {first}-{last}", f"({area}) {first}-{last}", f"{area}-{first}-{last}", f"{area}.{first}.{last}",
              f"+{number(2)} {area} {first}{last}", f"00{number(2)} {area} {first} {last}")
-        )
+        )
 
     def plain_number() -> str:
         return pick(
             (number(random.integers(1, 9)), f"{number(1)}.{number(1)}.{number(1)}", f"{number(2)}.{number(2)}", f"20{number(2)}-{number(2)}-{number(2)}",
              f"{number(2)}:{number(2)}", f"{number(1)},{number(3)}", f"{number(3)}-{number(2)}", number(random.integers(20, 30)), f"@{word(3, 8)}", f"{word(2, 6)}{number(2)}")
-        )
+        )
 
     makers = (email, ip, card, phone)
     codes, tags = np.zeros((count, SENTENCE), np.uint8), np.zeros((count, SENTENCE), np.uint8)

@@ -76,7 +76,7 @@ def test_similar_vectors(spark):
     x = np.concatenate([base, near, base[:5]]).astype(np.float32)
     rows = [(i, v.tolist(), i % 2, 0) for i, v in enumerate(x)]
     odd = [(200, None, 1, 0), (201, [0.0] * 16, 1, 0), (202, [float("nan")] * 16, 1, 0), (203, [None] * 16, 1, 0),
-           (204, x[0].tolist(), None, 0), (205, [], 1, 0), (None, x[0].tolist(), 0, 0)]
+           (204, x[0].tolist(), None, 0), (205, [], 1, 0), (None, x[0].tolist(), 0, 0)]
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<float>, label int, n_links int")
     got = {r.vec_id: r for r in lattice.similar_vectors(table).collect()}
     u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
@@ -129,7 +129,7 @@ def test_tool_calls(spark):
     # Invented calls: a chain, a circle, wrong arguments and a result that nobody asked for.
     calls = [(1, "a", 0, "t", '{"b":1.50,"a":{"d":[1, 2],"c":"x"}}', None), (1, "b", 2, "t", '{"b":"x"}', "a"),
              (1, "c", 4, "t", "[1]", "b"), (2, "x", 1, "u", "{}", "y"), (2, "y", 2, "t", '{"b":2,"z":1}', "x"),
-             (None, "q", 1, "t", None, None)]
+             (None, "q", 1, "t", None, None)]
     results = [(1, "a", 1, "ok"), (1, "a", 3, "later"), (1, "lost", 3, "?"), (2, "y", 3, None)]
     schemas = {"t": {"b": tool_calls.Parameter("number"), "a": tool_calls.Parameter("object", required=False)}}
     found = tool_calls.link_tool_calls(

@@ -12,7 +12,7 @@ from launchlift.llm import bpe, license_notices, personal_data, token_counts
 from launchlift.llm.vocabulary import load_vocabulary
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "'", "'s", "'re", "!", "é", "ñ", "漢字", "😀", "1", "\x1c", "\x85", "\xa0",
-         "<|endoftext|>", "<|endof", "ing", "tion", "-" * 7, "nation"]
+         "<|endoftext|>", "<|endof", "ing", "tion", "-" * 7, "nation"]
 
 
 def random_texts(count: int, parts: int) -> list[str]:
@@ -84,7 +84,7 @@ def naive_spans(text: str) -> list[tuple[int, int, int]]:
     for kind, pattern in enumerate(
         (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
-    ):
+    ):
         for m in re.finditer(pattern, text):
             digits = re.sub("[^0-9]", "", m[0])
             good = (
