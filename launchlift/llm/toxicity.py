@@ -37,6 +37,8 @@ GAP = 0.6
 #: Letters per window of a long word, and letter classes: a to z, and others by code.
 WINDOW = 16
 CLASSES = 40
+#: Words whose triples are looked up at once, so that they stay in the processor's cache.
+BLOCK = 512
 #: Word scores that a Python process keeps.
 CACHE_WORDS = 150_000
 #: Signs that often stand for letters.
@@ -93,8 +95,8 @@ def by_length(words: list[str]):
             at.append(i)
     for size, (codes, at) in groups.items():
         if size >= 3:
-            for a in range(0, len(at), 4096):
-                yield np.array(codes[a : a + 4096], np.int64), np.array(at[a : a + 4096])
+            for a in range(0, len(at), BLOCK):
+                yield np.array(codes[a : a + BLOCK], np.int64), np.array(at[a : a + BLOCK])
 
 
 @dataclass
