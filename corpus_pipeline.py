@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates; rows without an id go."""
     groups = simhash.near_duplicates(docs, shingle_words=3, bits=3)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -28,8 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces personal data by its kind."""
-    found = docs.withColumn("_found", personal_data.personal_data(F.col("text"))["spans"])
-    masked = found.withColumn("text", personal_data.masked(F.col("text"), F.col("_found"))).drop("_found")
+    masked = docs.withColumn("text", personal_data.masked(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -40,10 +39,11 @@ def weight_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each text, and whether they decode to it again."""
-    vocabulary = jobs.vocabulary_file()
-    ids = docs.select("doc_id", "source", "text", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    same = bpe.decode(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "source", bpe.token_count(F.col("ids")).alias("n_tokens"), "ids", same.alias("exact"))
+    coded = docs.withColumn("coded", bpe.round_trip(F.col("text"), jobs.vocabulary_file()))
+    same = F.col("coded.text") == F.coalesce("text", F.lit(""))
+    return coded.select(
+        "doc_id", "source", bpe.token_count(F.col("coded.ids")).alias("n_tokens"), "coded.ids", same.alias("exact")
+    )
 
 
 STAGES = [

@@ -147,6 +147,19 @@ def decode(ids: Column, vocabulary: str) -> Column:
     return texts(ids)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """Struct of a text's packed ``ids`` and the ``text`` that they decode to, in one pass over the rows."""
+
+    @F.arrow_udf("ids binary, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        own = codec(vocabulary)
+        ids = [own.encode(t.as_py() or "") for t in texts]
+        columns = [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())]
+        return pa.StructArray.from_arrays(columns, names=["ids", "text"])
+
+    return both(text)
+
+
 def token_count(ids: Column) -> Column:
     """How many ids a packed column holds."""
     return (F.octet_length(ids) / 4).cast("long")

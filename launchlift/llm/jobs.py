@@ -58,16 +58,12 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text that they decode to."""
-    return encoded(table(spark, root, "documents"))
-
-
-def encoded(docs: DataFrame) -> DataFrame:
-    ids = docs.select("doc_id", bpe.encode(F.col("text"), vocabulary_file()).alias("ids"))
-    return ids.select(
+    coded = bpe.round_trip(F.col("text"), vocabulary_file())
+    return table(spark, root, "documents").select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary_file()), 256).alias("decoded_sha256"),
+        bpe.token_count(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

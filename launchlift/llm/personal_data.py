@@ -32,7 +32,7 @@ SIGNS = "\n .,:;!?@+-_()[]/%#*'\""
 CLASSES = 30 + len(SIGNS)
 SENTENCE = 96
 #: Characters that are tagged at once; longer texts are one piece, in overlapping windows.
-PIECE = 1_900_000
+PIECE = 470_000
 
 
 def luhn(digits: str) -> bool:
@@ -222,6 +222,14 @@ def pieces(texts: list[str]):
         yield run
 
 
+def found_in(texts: pa.Array, tagger: Tagger):
+    """Yields each text with its pattern spans and all its spans. A null text is empty."""
+    for run in pieces([t.as_py() or "" for t in texts]):
+        for text, more in zip(run, tagged_spans(run, tagger)):
+            base = pattern_spans(text)
+            yield text, base, all_spans(base, more)
+
+
 def personal_data(text: Column) -> Column:
     """Struct of the personal data in a text: ``patterns`` and ``spans``, arrays sorted by position.
 
@@ -236,11 +244,7 @@ def personal_data(text: Column) -> Column:
         "patterns array<struct<start: int, kind: int, end: int>>, spans array<struct<start: int, kind: int, end: int>>"
     )
     def found(texts: pa.Array) -> pa.Array:
-        rows = []
-        for run in pieces([t.as_py() or "" for t in texts]):
-            for text, more in zip(run, tagged_spans(run, tagger)):
-                base = pattern_spans(text)
-                rows.append((base, all_spans(base, more)))
+        rows = [spans for _, *spans in found_in(texts, tagger)]
         lists = [
             pa.array([[dict(zip(("start", "kind", "end"), s)) for s in r[i]] for r in rows], pa.list_(span)) for i in (0, 1)
         ]
@@ -256,25 +260,26 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, one), ",")
 
 
-def mask(text: str, spans: list[dict]) -> str:
+def mask(text: str, spans: list[tuple[int, int, int]]) -> str:
     """The text with its spans replaced; see ``masked``."""
     parts, at = [], 0
-    for span in spans:
-        if span["start"] >= at:
-            parts += [text[at : span["start"]], f"[{KINDS[span['kind']]}]"]
-        at = max(at, span["end"])
+    for start, kind, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{KINDS[kind]}]"]
+        at = max(at, end)
     return "".join(parts) + text[at:]
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in square brackets; overlapping spans become one.
+def masked(text: Column) -> Column:
+    """The text with all personal data replaced by its kind in square brackets.
 
-    A null text stays null.
+    Overlapping spans become one. A null text stays null.
     """
+    tagger = trained_tagger()
 
     @F.arrow_udf("string")
-    def replaced(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(texts, found)
-        return pa.array([mask(t.as_py(), s.as_py()) if t.is_valid and len(s) else t.as_py() for t, s in rows], pa.string())
+    def replaced(texts: pa.Array) -> pa.Array:
+        rows = zip(texts, found_in(texts, tagger))
+        return pa.array([mask(own, spans) if t.is_valid else None for t, (own, _, spans) in rows], pa.string())
 
-    return replaced(text, spans)
+    return replaced(text)

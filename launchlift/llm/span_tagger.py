@@ -21,7 +21,7 @@ POOL = 2_400
 WINDOW = 512
 SHARED = 48
 #: Windows that are read side by side.
-WIDTH = 4096
+WIDTH = 1024
 
 
 def softmax_sum(x: np.ndarray, axis: int) -> np.ndarray:

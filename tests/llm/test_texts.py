@@ -25,6 +25,8 @@ def test_codec_gives_the_library_s_tokens_and_text(spark, vocabulary):
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     ids = rows.select("id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
     found = ids.select("id", "ids", bpe.decode(F.col("ids"), vocabulary).alias("text"), bpe.token_count(F.col("ids")).alias("n"))
+    both = rows.select("id", bpe.round_trip(F.col("text"), vocabulary).alias("f")).select("id", "f.ids", "f.text")
+    assert sorted(both.collect()) == sorted(found.select("id", "ids", "text").collect())
     library = Tokenizer.from_file(vocabulary)
     for row in found.collect():
         want = library.encode(texts[row.id] or "", add_special_tokens=False).ids
@@ -116,7 +118,7 @@ def test_tagger_adds_what_the_patterns_miss(spark):
     texts = ["Please call (375) 555-4393 now", "mail john.doe@example.com", "nothing here 12.5", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     found = rows.select("id", "text", personal_data.personal_data(F.col("text")).alias("f"))
-    masked = found.select("id", "f", personal_data.masked(F.col("text"), F.col("f.spans")).alias("text"))
+    masked = found.select("id", "f", personal_data.masked(F.col("text")).alias("text"))
     got = {r.id: r for r in masked.collect()}
     assert got[0].f.patterns == [] and got[0].text == "Please call [phone] now"
     assert got[1].text == "mail [email]"
