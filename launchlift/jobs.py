@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
-from launchlift.plans import activations, arimax, checks, facts, lifts, ols, report, volumes
+from launchlift.plans import activations, arimax, checks, facts, lifts, ols, outcomes, report, volumes
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
 from launchlift.sources.sinks import (
     partition_key,
@@ -425,6 +425,19 @@ def new_attribution(spark: SparkSession, root: str, config: LaunchConfig = DEFAU
     )
 
 
+def activation_retention(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Share of each activation week's riders who take program rides in every later week."""
+    s = _study(spark, root, config)
+    return outcomes.activation_retention(s.member_rides, s.activated_riders, s.config)
+
+
+def incremental_value(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Weekly bookings, net revenue and margin per managed cohort, and what incremental rides account for."""
+    s = _study(spark, root, config)
+    rides = volumes.managed_cohort_rides(s.member_rides, s.cohorts, s.config)
+    return outcomes.incremental_value(rides, s.financials, s.report(s.ols_counterfactual()), s.config)
+
+
 # Lifts and history -------------------------------------------------------------------
 
 

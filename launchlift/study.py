@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlift.config import DEFAULT, LaunchConfig
-from launchlift.plans import activations, facts, lifts, ols, report, volumes
+from launchlift.plans import activations, facts, lifts, ols, outcomes, report, volumes
 from launchlift.sources.sinks import run_folder
 from launchlift.sources.tables import Sources
 
@@ -167,6 +167,10 @@ class Study:
             self.config,
         )
 
+    @cached_property
+    def activated_riders(self) -> DataFrame:
+        return self._stage(outcomes.activated_riders(self.cohorts, self.config), "activated_riders")
+
     # Activations and series ---------------------------------------------
 
     def latest_activation(self, pick: str = "latest") -> DataFrame:
