@@ -164,5 +164,33 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.97 and all(right[-4:])
 
 
+def test_toxicity_of_split_insults_and_of_phrases():
+    # Invented texts; mild insults stand for all. The phrase's words also stand in clean texts.
+    dice = np.random.default_rng(6)
+    plain = "river stone window garden paper morning table silver music winter bottle of and the a waste space".split()
+    insults = ["blockhead", "numbskull", "waste of space"]
+
+    def text(*inside: str) -> str:
+        words = [str(w) for w in dice.choice(plain, 40)]
+        return " ".join(words[:20] + list(inside) + words[20:]).replace("waste of space", "waste of space" if inside else "waste")
+
+    texts = [text(insults[i % 3]) if i % 2 else text() for i in range(600)]
+    model = toxicity.train(texts, [i % 2 for i in range(600)])
+    score = lambda *inside: model.probability(model.margins([text(*inside) for _ in range(30)]))
+    assert np.mean(score() < 0.5) > 0.9
+    for insult in [*insults, "block head", "numb skull", "b l o c k h e a d.", "n  u  m  b  s  k  u  l  l"]:
+        assert np.mean(score(insult) >= 0.5) > 0.9, insult
+    assert (model.probability(model.margins(["what a waste", "the space of a garden", "", "?!"])) < 0.5).all()
+
+
+def test_windows_stay_within_sentences():
+    own = toxicity.letters(["Go on. Now s c u m. End", "", "ab"])
+    found = {own.window(*w) for w in zip(*toxicity.every_window(own)[:2])}
+    word = lambda *parts: bytes([toxicity.BORDER]) + b"".join(bytes(ord(c) - 97 for c in p) + bytes([toxicity.BORDER]) for p in parts)
+    apart = {word("go"), word("on"), word("now"), word("scum"), word("end"), word("ab")}
+    assert found == apart | {word("go", "on"), word("now", "scum"), word("scum", "end"), word("now", "scum", "end")}
+    assert own.texts.tolist() == [0, 0, 2]
+
+
 def test_one_class_gives_even_scores():
     assert toxicity.train(["a b"], [0]).probability(0.0) == 0.5
