@@ -381,10 +381,17 @@ def train(texts: list[str], toxic: list[int], seed: int = 3) -> Machine:
     return machine
 
 
+def distinct_sentences(text: Column) -> Column:
+    """The text with repeated sentences left out; a null text is empty."""
+    sentences = F.split(F.coalesce(text, F.lit("")), r"(?<=\p{L}{2}[.!?])\s+")
+    return F.array_join(F.array_distinct(sentences), " ")
+
+
 def train_on(docs: DataFrame, labels: DataFrame) -> Machine:
     """Trains on a bounded sample of ``docs`` (``doc_id``, ``text``) labelled by ``labels`` (``doc_id``, ``toxic``).
 
-    Up to ``TRAINING_DOCUMENTS`` of each class are taken, in the order of a hash. Null labels are left out.
+    Up to ``TRAINING_DOCUMENTS`` of each class are taken, in the order of a hash, and of each its distinct
+    sentences. Null labels are left out.
     """
     order = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null")
@@ -392,7 +399,7 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Machine:
         known.where(F.col("toxic") == t).orderBy(order).limit(TRAINING_DOCUMENTS).select("doc_id", "toxic") for t in (0, 1)
     ]
     rows = docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id").orderBy("doc_id")
-    found = rows.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").toArrow()
+    found = rows.select(distinct_sentences(F.col("text")).alias("text"), "toxic").toArrow()
     return train(found["text"].to_pylist(), found["toxic"].to_pylist())
 
 

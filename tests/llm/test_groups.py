@@ -183,6 +183,12 @@ def test_toxicity_of_split_insults_and_of_phrases():
     assert (model.probability(model.margins(["what a waste", "the space of a garden", "", "?!"])) < 0.5).all()
 
 
+def test_training_reads_repeated_sentences_once(spark):
+    text = "First one here. " * 1000 + "Second\none! s c u m. First one here."
+    rows = spark.createDataFrame([(text,), (None,)], "text string").select(toxicity.distinct_sentences(F.col("text")))
+    assert [r[0] for r in rows.collect()] == ["First one here. Second\none! s c u m. First one here.", ""]
+
+
 def test_windows_stay_within_sentences():
     own = toxicity.letters(["Go on. Now s c u m. End", "", "ab"])
     found = {own.window(*w) for w in zip(*toxicity.every_window(own)[:2])}
