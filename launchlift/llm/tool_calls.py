@@ -91,15 +91,15 @@ def chain_depths(calls: DataFrame) -> DataFrame:
 def link_tool_calls(
     calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, Parameter]]
 ) -> DataFrame:
-    """Links calls to results and returns one row per call, and per result without a call.
+    """Links calls to results and returns one row per call, and per result that belongs to none.
 
     ``calls``: ``conv_id``, ``call_id``, ``turn``, ``name``, ``arguments`` (JSON text) and ``after``, the
     call whose result this one uses, or null. ``results``: ``conv_id``, ``call_id``, ``turn`` and
     ``content``. Identifiers count within a conversation. Returned: ``conv_id``, ``call_id``, ``turn``,
     ``depth`` (reading by depth and turn never puts a call before one that it builds on), ``errors`` and
-    ``json``. Of several results with one identifier the earliest counts; identical calls are one call,
-    and different ones with one identifier are each reported as repeated. Nulls in an identifier match
-    nothing. Other columns are not read.
+    ``json``. Of several results with one identifier the earliest counts, and each different one is
+    reported as repeated. Identical calls are one call, and different ones with one identifier are each
+    reported as repeated. Nulls in an identifier match nothing. Other columns are not read.
     """
     keyed = "conv_id is not null and call_id is not null"
     calls = saved(calls.select(*KEY, "turn", "name", "arguments", "after").distinct())
@@ -123,11 +123,17 @@ def link_tool_calls(
         "name",
         F.col("result.content").alias("result"),
     )
-    orphans = results.join(calls.where(keyed).select(*KEY).distinct(), KEY, "left_anti").select(
+    columns = [*KEY, "turn", "content"]
+    matched = results.select(*columns).join(first.join(heads.select(*KEY), KEY), KEY)
+    repeated = matched.where(~F.struct("turn", "content").eqNullSafe(F.col("result"))).select(*columns).distinct()
+    orphans = results.select(*columns).join(heads.select(*KEY), KEY, "left_anti")
+    unlinked = orphans.withColumn("error", F.lit("no call")).unionByName(
+        repeated.withColumn("error", F.lit("repeated result"))
+    ).select(
         *KEY,
         "turn",
         F.lit(None).cast("long").alias("depth"),
-        F.array(F.lit("no call")).alias("errors"),
+        F.array("error").alias("errors"),
         F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result"))).alias("json"),
     )
     return linked.select(
@@ -136,4 +142,4 @@ def link_tool_calls(
         "depth",
         F.concat(broken, argument_errors(F.col("name"), F.col("arguments"), schemas)).alias("errors"),
         F.to_json(canonical).alias("json"),
-    ).unionByName(orphans)
+    ).unionByName(unlinked)

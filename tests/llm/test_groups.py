@@ -132,12 +132,17 @@ def test_tool_calls(spark):
              (None, "q", 1, "t", None, None)]
     results = [(1, "a", 1, "ok"), (1, "a", 3, "later"), (1, "lost", 3, "?"), (2, "y", 3, None)]
     schemas = {"t": {"b": tool_calls.Parameter("number"), "a": tool_calls.Parameter("object", required=False)}}
+    results += [(1, "a", 1, "other"), (1, "a", 3, "later")]
     found = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string, after string"),
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
         schemas,
     )
-    got = {r.call_id: r for r in found.collect()}
+    rows = found.collect()
+    repeated = sorted((r.call_id, r.turn, r.json) for r in rows if r.errors == ["repeated result"])
+    assert repeated == [("a", 1, '{"id":"a","result":"other"}'), ("a", 3, '{"id":"a","result":"later"}')]
+    got = {r.call_id: r for r in rows if r.errors != ["repeated result"]}
+    assert len(got) + 2 == len(rows)
     assert got["a"].json == '{"arguments":{"a":{"c":"x","d":[1,2]},"b":1.5},"id":"a","name":"t","result":"ok"}'
     assert [got[c].depth for c in "abcxy"] == [0, 1, 2, None, None]
     assert got["a"].errors == [] and got["b"].errors == ["no result", "b is no number"]
