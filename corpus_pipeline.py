@@ -33,8 +33,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def weight_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeats documents of small sources, so that no source dominates; every document stays."""
-    return mixture.mix_sources(docs, mixture.word_count(F.col("text"))).drop("mixture")
+    """Repeats documents of small sources, so that no source dominates; every document stays.
+
+    Rows come in the mixture's order. Those without an id share a position and are ordered by their text.
+    """
+    order = [F.col("mixture.position"), F.xxhash64("text")]
+    mixed = mixture.mix_sources(docs, mixture.word_count(F.col("text")))
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop("mixture")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
