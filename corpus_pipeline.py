@@ -20,10 +20,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates; rows without an id go."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near-duplicates: the one with the smallest id, if any has one.
+
+    Ids may be missing or repeated, so a row is known by its id and a hash of its text.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("missing"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text"),
+    )
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, bits=3)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

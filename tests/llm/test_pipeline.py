@@ -6,6 +6,17 @@ import corpus_pipeline
 from launchlift.llm import mixture
 
 
+def test_one_document_stays_of_each_group_without_or_with_shared_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("d")),
+            (None, text("d")), (3, text("e")), (3, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(None, "a"), (None, "b"), (1, "c"), (1, "d"), (3, "e")]
+    assert sorted(((r.doc_id, r.text[0]) for r in kept.collect()), key=lambda r: r[1]) == want
+
+
 def test_written_documents_are_in_the_mixture_s_order(spark):
     rows = [(i, "big" if i < 900 else "small", f"text {i}", "x") for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, lang string")
