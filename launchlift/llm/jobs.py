@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from launchlift.llm import (
     bpe,
+    filter_audit,
     lattice,
     license_notices,
     metric_tree,
     mixture,
     personal_data,
+    sentence_pieces,
     simhash,
+    source_divergence,
     token_counts,
     toxicity,
 )
@@ -67,6 +70,35 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The same figures as for encoded documents, by a SentencePiece model and with begin and end ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = table(spark, root, "documents").select("doc_id", sentence_pieces.round_trip(F.col("text"), model).alias("coded"))
+    return coded.select(
+        "doc_id",
+        bpe.token_count(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of applying them."""
+    masks = filter_audit.document_masks(
+        table(spark, root, "documents"), F.coalesce("source", F.lit("")), filter_audit.text_filters(F.col("text"))
+    )
+    good, toxic = (F.coalesce(F.max(c) == 1, F.lit(False)).cast("int") for c in ("quality", "toxic"))
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(good.alias("good"), toxic.alias("toxic"))
+    traits = ["good", "toxic"]
+    counted = filter_audit.count_masks(masks.join(labels, "doc_id", "left").fillna(0, traits), 4, traits)
+    return filter_audit.interaction_audit(counted, "ABCDE", traits)
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.vocabulary_divergence(table(spark, root, "documents"))
+
+
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices in each document."""
     found = table(spark, root, "documents").select(

@@ -6,9 +6,10 @@ from array import array
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from launchlift.llm import bpe, license_notices, personal_data, token_counts
+from launchlift.llm import bpe, license_notices, personal_data, sentence_pieces, token_counts, word_table
 from launchlift.llm.vocabulary import load_vocabulary
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "'", "'s", "'re", "!", "é", "ñ", "漢字", "😀", "1", "\x1c", "\x85", "\xa0",
@@ -34,6 +35,18 @@ def test_codec_gives_the_library_s_tokens_and_text(spark, vocabulary):
         assert row.text == library.decode(want, skip_special_tokens=False)
 
 
+def test_pieces_equal_the_library_s(spark, piece_model, monkeypatch):
+    monkeypatch.setattr(word_table, "BLOCK_BYTES", 2000)  # so that texts fall into several tables
+    texts = random_texts(2000, 12) + ["▁", "a▁ ▁b ", "<s>", "<0x41>", "\x00", "x" * 5000, "word " * 3000, " ", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    library = SentencePieceProcessor(model_file=piece_model)
+    for row in rows.select("id", sentence_pieces.round_trip(F.col("text"), piece_model).alias("f")).collect():
+        want = library.encode(texts[row.id] or "", add_bos=True, add_eos=True)
+        assert list(array("I", row.f.ids)) == want
+        assert row.f.text == library.decode(want)
+    assert rows.limit(0).select(sentence_pieces.round_trip(F.col("text"), piece_model)).collect() == []
+
+
 def test_both_ways_to_merge_agree(vocabulary):
     merges = load_vocabulary(vocabulary).merges
     for word in (b"internationalisation" * 8, "éàü".encode() * 30, b"aaaaaaab" * 20, b"x"):
