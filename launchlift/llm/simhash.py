@@ -1,9 +1,10 @@
-"""Near-duplicate texts by SimHash fingerprints and vantage-point trees.
+"""Near-duplicate texts by SimHash fingerprints and a vantage-point tree.
 
 Texts with equal fingerprints are gathered first. A vantage-point tree, fitted on a bounded sample, deals
 the distinct fingerprints to shards: a vantage point and a radius split each node, and fingerprints just
 outside the radius also go inside, as far as the triangle inequality lets them have partners there. So
-each linked pair meets in a shard. A shard searches its own fingerprints the same way.
+each linked pair meets in a shard. The tree has the same depth at every size, so a fingerprint has the same
+few copies; shards that outgrow a task are cut by parts of the fingerprint, one of which any linked pair shares.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from xxhash import xxh64_intdigest
 from launchlift.llm.components import connected_components, saved
 
 HASH_SEED = 42
-#: Fingerprints in a shard and in a node that is compared pair by pair.
-SHARD_ROWS = 16_384
-NODE_ROWS = 1_024
-#: Sampled fingerprints that fit the tree over the shards; never over an eighth of all.
-SAMPLE_ROWS = 400_000
-SAMPLE_NODE_ROWS = 64
+#: Levels of the tree that deals fingerprints to shards; each level repeats about 3 in 10 of them.
+LEVELS = 5
+#: Fingerprints that a task searches at once.
+SHARD_ROWS = 500_000
+#: Most fingerprints in the sample that fits the tree; it never has over an eighth of all.
+SAMPLE_ROWS = 100_000
 VANTAGE_TRIES = 12
+#: Fingerprints with an equal part that are compared step by step; longer runs take the rest in blocks.
+RUN_STEPS = 64
+BLOCK_ROWS = 1_024
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -84,20 +88,20 @@ def parts(prints: np.ndarray, point: int, radius: int, bits: int) -> tuple[np.nd
     return distance < radius + bits, distance >= radius
 
 
-def fit_tree(sample: np.ndarray, bits: int, node_rows: int) -> tuple[Split, int]:
-    """A tree whose leaves hold about ``node_rows`` of the sample, and its number of leaves."""
+def fit_tree(sample: np.ndarray, bits: int, levels: int) -> tuple[Split, int]:
+    """A tree of at most ``levels`` splits from root to leaf, and its number of leaves."""
     leaves = 0
 
-    def grow(prints: np.ndarray) -> Split:
+    def grow(prints: np.ndarray, levels: int) -> Split:
         nonlocal leaves
-        split = best_split(prints, bits) if len(prints) > node_rows else None
+        split = best_split(prints, bits) if levels else None
         if split is None:
             leaves += 1
             return Split(None, leaf=leaves - 1)
         near, far = parts(prints, *split, bits)
-        return Split(*split, inside=grow(prints[near]), outside=grow(prints[far]))
+        return Split(*split, inside=grow(prints[near], levels - 1), outside=grow(prints[far], levels - 1))
 
-    return grow(sample), leaves
+    return grow(sample, levels), leaves
 
 
 def route(tree: Split, prints: np.ndarray, bits: int):
@@ -114,56 +118,94 @@ def route(tree: Split, prints: np.ndarray, bits: int):
         stack += [(node.inside, at[near]), (node.outside, at[far])]
 
 
-def lowest_linked(prints: np.ndarray, bits: int) -> np.ndarray:
-    """For each fingerprint the lowest position that it reaches over links, comparing all pairs."""
-    lowest = np.arange(len(prints))
+def fingerprint_part(prints: np.ndarray, number: int, bits: int) -> np.ndarray:
+    """One of ``bits + 1`` parts of each fingerprint. Two within ``bits`` bits have at least one in common."""
+    width = 64 // (bits + 1)
+    rest = prints >> np.uint64(number * width)
+    return rest if number == bits else rest & np.uint64((1 << width) - 1)
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Joins the sets of ``a[i]`` and ``b[i]``. ``root`` has the smallest member of each one's set."""
     while True:
-        new = lowest.copy()
-        for a in range(0, len(prints), NODE_ROWS):
-            linked = np.bitwise_count(prints[a : a + NODE_ROWS, None] ^ prints) <= bits
-            rows = np.flatnonzero(linked.sum(axis=1) > 1)
-            if len(rows):
-                new[a + rows] = np.where(linked[rows], lowest, len(prints)).min(axis=1)
-        new = new[new]
-        if (new == lowest).all():
-            return lowest
-        lowest = new
-
-
-def local_links(prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect whatever is connected among these fingerprints, by their positions."""
-    ends, starts = [], []
-    stack = [np.arange(len(prints))]
-    while stack:
-        at = stack.pop()
-        split = best_split(prints[at], bits) if len(at) > NODE_ROWS else None
-        if split:
-            stack += [at[side] for side in parts(prints[at], *split, bits)]
-        else:
-            lowest = lowest_linked(prints[at], bits)
-            moved = np.flatnonzero(lowest != np.arange(len(at)))
-            ends.append(at[moved])
-            starts.append(at[lowest[moved]])
-    return np.concatenate(ends), np.concatenate(starts)
+        x, y = root[a], root[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def unite_within(root: np.ndarray, prints: np.ndarray, order: np.ndarray, values: np.ndarray, bits: int) -> None:
+    """Joins linked fingerprints that have a part in common; ``order`` sorts them by that part's ``values``."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    sizes = np.diff(np.append(starts, len(values)))
+    last = np.repeat(starts + sizes - 1, sizes)
+    at = np.arange(len(values))
+    for step in range(1, RUN_STEPS + 1):
+        at = at[at + step <= last[at]]
+        if not len(at):
+            return
+        a, b = order[at], order[at + step]
+        linked = np.bitwise_count(prints[a] ^ prints[b]) <= bits
+        unite(root, a[linked], b[linked])
+    for start, size in zip(starts[sizes > RUN_STEPS], sizes[sizes > RUN_STEPS]):
+        # Most of a dense run is one set by now. Pairs within that set are settled, all others are compared.
+        run = order[start : start + size]
+        sets, members = np.unique(root[run], return_counts=True)
+        rest = run[root[run] != sets[members.argmax()]]
+        for block in range(0, len(rest), BLOCK_ROWS):
+            own = rest[block : block + BLOCK_ROWS]
+            a, b = np.nonzero(np.bitwise_count(prints[own, None] ^ prints[run]) <= bits)
+            unite(root, own[a], run[b])
+
+
+def local_links(prints: np.ndarray, bits: int, numbers: range | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect whatever is connected among these fingerprints, by their positions.
+
+    ``numbers`` names the parts in which linked pairs are looked for, all of them by default.
+    """
+    root = np.arange(len(prints))
+    for number in range(bits + 1) if numbers is None else numbers:
+        values = fingerprint_part(prints, number, bits)
+        order = np.argsort(values, kind="stable")
+        unite_within(root, prints, order, values[order], bits)
+    moved = np.flatnonzero(root != np.arange(len(prints)))
+    return moved, root[moved]
 
 
-def fingerprint_links(distinct: DataFrame, bits: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all fingerprints (column ``print``, distinct) within ``bits`` bits."""
+def deal_to_shards(distinct: DataFrame, bits: int) -> tuple[DataFrame, int]:
+    """Copies of each fingerprint (column ``print``) with their ``shard``, and the cells per part of a shard.
+
+    With 0 cells a shard is searched whole. Else it is cut into cells, numbered by shard, part of the
+    fingerprint and value of that part.
+    """
     total = distinct.count()
     every = max(8, -(-total // SAMPLE_ROWS))
     sample = distinct.where(F.pmod(F.xxhash64("print"), F.lit(every)) == 0).toPandas()["print"]
-    node_rows = max(SAMPLE_NODE_ROWS, SHARD_ROWS // every)
-    tree, _ = fit_tree(np.sort(sample.to_numpy(np.int64).view(np.uint64)), bits, node_rows)
+    tree, leaves = fit_tree(np.sort(sample.to_numpy(np.int64).view(np.uint64)), bits, LEVELS)
+    cells = 4 * total // leaves // SHARD_ROWS
 
     def deal(batches):
         for batch in batches:
             prints = batch.column(0).to_numpy(zero_copy_only=False)
             for leaf, at in route(tree, prints.view(np.uint64), bits):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), leaf)), pa.array(prints[at])], names=["shard", "print"]
-                )
+                shards = [np.full(len(at), leaf)]
+                if cells:
+                    keys = [fingerprint_part(prints[at].view(np.uint64), i, bits) for i in range(bits + 1)]
+                    shards = [(leaf * (bits + 1) + i) * cells + (k % np.uint64(cells)).astype(int) for i, k in enumerate(keys)]
+                for shard in shards:
+                    yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(prints[at])], names=["shard", "print"])
+
+    return distinct.select("print").mapInArrow(deal, "shard long, print long"), cells
 
-    dealt = saved(distinct.select("print").mapInArrow(deal, "shard long, print long"))
+
+def fingerprint_links(distinct: DataFrame, bits: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all fingerprints (column ``print``, distinct) within ``bits`` bits."""
+    dealt, cells = deal_to_shards(distinct, bits)
+    dealt = saved(dealt)
     # A shard that many close fingerprints share is cut into blocks, and each pair of blocks searched alone.
     sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
@@ -176,7 +218,8 @@ def fingerprint_links(distinct: DataFrame, bits: int) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         prints = np.unique(table.column("print").to_numpy())
-        a, b = local_links(prints.view(np.uint64), bits)
+        part = table.column("shard")[0].as_py() // cells % (bits + 1) if cells else None
+        a, b = local_links(prints.view(np.uint64), bits, part if part is None else range(part, part + 1))
         return pa.table({"a": prints[a], "b": prints[b]})
 
     return blocks.groupBy("shard", "low", "high").applyInArrow(search, "a long, b long")

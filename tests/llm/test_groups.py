@@ -57,16 +57,58 @@ def test_shards_lose_no_link():
     prints = dice.integers(0, 2**63, 3000).astype(np.uint64)
     near = prints[:1500] ^ (np.uint64(1) << dice.integers(0, 64, 1500).astype(np.uint64))
     prints = np.unique(np.concatenate([prints, near]))
-    tree, leaves = simhash.fit_tree(prints[::9], 3, 40)
-    assert leaves > 3
+    tree, leaves = simhash.fit_tree(prints[::9], 3, 4)
+    assert leaves == 16
     homes = [set() for _ in prints]
     for leaf, at in simhash.route(tree, prints, 3):
         for i in at:
             homes[i].add(leaf)
     a, b = np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 3)
     assert all(homes[i] & homes[j] for i, j in zip(a, b))
-    starts, ends = simhash.local_links(prints, 3)
-    assert len(starts) and (np.bitwise_count(prints[starts] ^ prints[ends]) <= 64).all()
+
+
+def crowded_fingerprints() -> np.ndarray:
+    """Random fingerprints, some with a near partner, and two crowds that differ in a few bits."""
+    dice = np.random.default_rng(6)
+    prints = dice.integers(0, 2**63, 1500).astype(np.uint64)
+    flips = (np.uint64(1) << dice.integers(0, 64, (4, 900)).astype(np.uint64)).cumsum(axis=0, dtype=np.uint64)
+    return np.unique(np.concatenate([prints, prints[:900] ^ flips[2], prints[0] ^ flips[3], prints[1] ^ flips[1]]))
+
+
+def lowest_reachable(prints: np.ndarray, bits: int = 3) -> list[int]:
+    linked = np.bitwise_count(prints[:, None] ^ prints) <= bits
+    lowest = np.arange(len(prints))
+    while True:
+        new = np.where(linked, lowest, len(prints)).min(axis=1)
+        if (new == lowest).all():
+            return prints[lowest].tolist()
+        lowest = new
+
+
+def test_links_within_a_shard_connect_all_that_is_connected():
+    prints = crowded_fingerprints()
+    moved, root = simhash.local_links(prints, 3)
+    found = prints.copy()
+    found[moved] = prints[root]
+    assert found.tolist() == lowest_reachable(prints)
+
+
+@pytest.mark.parametrize("shard_rows", [simhash.SHARD_ROWS, 60])
+def test_links_are_the_same_however_shards_are_cut(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", shard_rows)
+    prints = crowded_fingerprints()
+    rows = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long")
+    root, place = np.arange(len(prints)), {int(p): i for i, p in enumerate(prints.view(np.int64))}
+    links = simhash.fingerprint_links(rows, 3).collect()
+    simhash.unite(root, np.array([place[r.a] for r in links]), np.array([place[r.b] for r in links]))
+    assert prints[root].tolist() == lowest_reachable(prints)
+
+
+def test_a_fingerprint_has_few_copies_at_every_size(spark):
+    for count in (20_000, 200_000):
+        rows = spark.range(count).select(F.xxhash64("id").alias("print"))
+        copies = simhash.deal_to_shards(rows, 3)[0].count() / count
+        assert 2 < copies < 5
 
 
 def test_similar_vectors(spark):
@@ -203,5 +245,18 @@ def test_windows_stay_within_sentences():
     assert own.texts.tolist() == [0, 0, 2]
 
 
-def test_one_class_gives_even_scores():
-    assert toxicity.train(["a b"], [0]).probability(0.0) == 0.5
+def test_labels_of_one_class(spark):
+    assert toxicity.train(["a b"], [0]).probability(0.0) < 0.5
+    docs = spark.createDataFrame([(1, "some text"), (2, "more text")], "doc_id long, text string")
+    label = lambda *rows: spark.createDataFrame(rows, "doc_id long, toxic int")
+    assert toxicity.train_on(docs, label((1, 0), (2, None))).probability(0.0) < 0.5
+    for labels in (label((1, 1), (2, 1)), label((1, None)), label((9, 0))):
+        with pytest.raises(ValueError, match="labelled as clean"):
+            toxicity.train_on(docs, labels)
+    assert toxicity.train_on(docs.limit(0), label((1, 0))).probability(0.0) < 0.5
+
+
+def test_text_without_spaces_weighs_by_its_letters(spark):
+    texts = ["one two  three", "漢字を書く", "漢字 and words", "ภาษาไทย", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in rows.select(mixture.word_count(F.col("text"))).collect()] == [3, 5, 4, 7, 1, 1]
