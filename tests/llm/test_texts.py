@@ -4,6 +4,7 @@ import random
 import re
 from array import array
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -59,7 +60,8 @@ def test_counts_hold_at_every_prefix(vocabulary):
         want = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
         assert own.prefixes(text).tolist() == want
         for limit in (0, 3):
-            assert own.fit(text, limit) == (want[-1], max(i for i, n in enumerate(want) if n <= limit))
+            total, fit = own.fit(pa.array(["word", text, " words,"]), limit)
+            assert (total[1], fit[1]) == (want[-1], max(i for i, n in enumerate(want) if n <= limit))
 
 
 def test_token_budget_of_null_and_long_texts(spark, vocabulary):
