@@ -24,9 +24,17 @@ CELLS = 65_536
 BROADCAST_SOURCES = 50_000
 
 
+#: Letters of scripts that are written without spaces between words: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+
 def word_count(text: Column) -> Column:
-    """Words between white space; a text without any, or a null one, counts one, for its end mark."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")
+    """Words between white space; in scripts without spaces, letters, which are about as many tokens.
+
+    A text without any, or a null one, counts one, for its end mark.
+    """
+    words = F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    return F.greatest(F.coalesce(words, F.lit(0)), F.lit(1)).cast("long")
 
 
 def fitting_exponent(totals: DataFrame, evenness: float, max_epochs: float) -> float:
@@ -132,23 +140,25 @@ def mix_sources(
     ``evenness`` is the target entropy as a share of the highest possible. All columns are returned, with
     ``mixture``: a struct of ``epoch`` (from 0), ``position`` (0 to 1; the order in which to read the
     mixture) and the source's ``weight``. A null source is a source of its own. Rows with equal or null
-    ``doc_id`` stay together in each permutation.
+    ``doc_id`` stay together in each permutation. An input column named ``mixture`` is replaced.
     """
     rows = saved(docs.select("source", F.col("doc_id").alias("id"), tokens.alias("tokens")))
     plan = source_plan(rows, evenness, max_epochs, seed).select(
-        F.col("source").alias("_planned_source"), F.struct("weight", "epochs", "full", "last_key").alias("_plan")
+        F.col("source").alias("planned"), F.struct("weight", "epochs", "full", "last_key").alias("plan")
     )
-    p = F.col("_plan")
-    partial = permutation_key(F.col("doc_id"), p["full"], seed) <= p["last_key"]
+    own = F.struct(*(F.col(c) for c in docs.columns if c != "mixture"))
+    whole = docs.select(own.alias("doc"), F.col("source").alias("origin"), F.col("doc_id").alias("id"))
+    p = F.col("plan")
+    partial = permutation_key(F.col("id"), p["full"], seed) <= p["last_key"]
     passes = F.sequence(F.lit(0).cast("long"), p["full"] - 1 + partial.cast("long"))
-    key = permutation_key(F.col("doc_id"), F.col("_epoch"), seed)
+    key = permutation_key(F.col("id"), F.col("epoch"), seed)
     mixture = F.struct(
-        F.col("_epoch").alias("epoch"),
-        ((F.col("_epoch") + key / F.lit(float(1 << 63))) / p["epochs"]).alias("position"),
+        F.col("epoch"),
+        ((F.col("epoch") + key / F.lit(float(1 << 63))) / p["epochs"]).alias("position"),
         p["weight"].alias("weight"),
     )
     return (
-        docs.join(small(plan), docs["source"].eqNullSafe(F.col("_planned_source")))
-        .withColumn("_epoch", F.explode(passes))
-        .select(*[docs[c] for c in docs.columns], mixture.alias("mixture"))
+        whole.join(small(plan), F.col("origin").eqNullSafe(F.col("planned")))
+        .withColumn("epoch", F.explode(passes))
+        .select("doc.*", mixture.alias("mixture"))
     )

@@ -337,11 +337,11 @@ def worst_per_text(machine: Machine, parts: list[Letters]):
 
 
 def train(texts: list[str], toxic: list[int], seed: int = 3) -> Machine:
-    """Trains the machine on labelled texts. With one class only, every score is one half."""
+    """Trains the machine on labelled texts. Where either class has none to learn from, all scores are below one half."""
     split = [[t for t, label in zip(texts, toxic) if bool(label) == kind] for kind in (True, False)]
     marked, clean = ([own for run in pieces(part) if (own := letters(run)).room.max(initial=0) >= 3] for part in split)
     if not marked or not clean:
-        return Machine(np.zeros(CLASSES**3, np.float32), 0.0)
+        return Machine(np.zeros(CLASSES**3, np.float32), 0.0, offset=-float(np.log(2 * len(texts) + 1.5)))
     random = np.random.default_rng(seed)
     also = telling_windows(marked, clean, len(split[0]), len(split[1]))
     picks = Counter(w for windows in also for w in windows)
@@ -391,7 +391,9 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Machine:
     """Trains on a bounded sample of ``docs`` (``doc_id``, ``text``) labelled by ``labels`` (``doc_id``, ``toxic``).
 
     Up to ``TRAINING_DOCUMENTS`` of each class are taken, in the order of a hash, and of each its distinct
-    sentences. Null labels are left out.
+    sentences. Null labels are left out. Where no text is labelled toxic, all texts will score below one half.
+    Where none is labelled clean, nothing can be learned, and a ``ValueError`` says so; only without any
+    documents is that no error.
     """
     order = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null")
@@ -400,7 +402,10 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Machine:
     ]
     rows = docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id").orderBy("doc_id")
     found = rows.select(distinct_sentences(F.col("text")).alias("text"), "toxic").toArrow()
-    return train(found["text"].to_pylist(), found["toxic"].to_pylist())
+    labels = found["toxic"].to_pylist()
+    if 0 not in labels and not docs.isEmpty():
+        raise ValueError("no document is labelled as clean, so toxic ones can't be told from others")
+    return train(found["text"].to_pylist(), labels)
 
 
 def toxicity(text: Column, machine: Machine) -> Column:
