@@ -14,7 +14,7 @@ from launchlift.sources.sinks import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leaves out documents that the classifier finds more likely toxic than not."""
+    """Leaves out documents that the classifier finds more likely toxic than not; none if no label is toxic."""
     model = jobs.toxicity_model(docs, jobs.table(spark, root, "labels"))
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
@@ -30,8 +30,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
         F.xxhash64("text").alias("text"),
     )
     groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, bits=3)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
