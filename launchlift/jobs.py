@@ -8,14 +8,12 @@ return the DataFrame.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
-from launchlift.plans import activations, arimax, checks, facts, lifts, ols, outcomes, report, volumes
+from launchlift.plans import activations, arimax, backtest, checks, facts, lifts, ols, outcomes, report, volumes
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
 from launchlift.sources.sinks import (
     partition_key,
@@ -24,13 +22,11 @@ from launchlift.sources.sinks import (
     write_csv,
     write_partitioned,
 )
-from launchlift.sources.tables import read_stored
-from launchlift.study import Study
+from launchlift.sources.tables import Sources, read_stored
+from launchlift.study import RideStudy, Study
 from launchlift.operators.series import add_lags, series_position
 from launchlift.streaming import rides as streams
 
-log = logging.getLogger(__name__)
-
 ACTIVATION_KEYS = ("activation_type",)
 MODEL_COLUMNS = (
     "p",
@@ -48,7 +44,10 @@ MODEL_COLUMNS = (
 REGION_KEYS = ("region", "activation_type")
 
 
-def _study(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> Study:
+def _study(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT, rides: str | None = None) -> Study:
+    """The study of the tables in ``root``; with ``rides``, the path of a labelled ride table, it reads that."""
+    if rides is not None:
+        return RideStudy(Sources(spark, root), spark.read.parquet(rides), config)
     return Study.load(spark, root, config)
 
 
@@ -183,13 +182,20 @@ def weekly_activations(spark: SparkSession, root: str, out: str | None = None, c
     return _written(_study(spark, root, config).weekly_activations, out, "weekly-activations")
 
 
-def drop_incomplete_activations(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
-    """Weekly activations without the rows that lack a value; logs how complete they are before and after."""
-    weekly = _study(spark, root, config).weekly_activations
+def drop_incomplete_activations(
+    spark: SparkSession, root: str, profile_out: str | None = None, config: LaunchConfig = DEFAULT
+) -> DataFrame:
+    """Weekly activations without the rows that lack a value.
+
+    How many rows and values there are per column, before and after, is written to ``profile_out``.
+    """
+    weekly = _written(_study(spark, root, config).weekly_activations, None, "weekly-activations")
     complete = weekly.dropna()
-    for label, rows in (("before", weekly), ("after", complete)):
-        counts = [r.asDict() for r in checks.column_profile(rows).collect()]
-        log.info("weekly activations %s dropping incomplete rows: %s", label, counts)
+    before, after = (
+        checks.column_profile(rows).select(F.lit(stage).alias("stage"), "*")
+        for stage, rows in (("before", weekly), ("after", complete))
+    )
+    _written(before.unionByName(after), profile_out, "activation-completeness")
     return complete
 
 
@@ -351,10 +357,18 @@ def window_distinct_riders(spark: SparkSession, root: str, config: LaunchConfig
 
 
 def incrementality_report_ols(
-    spark: SparkSession, root: str, csv_out: str | None = None, table: str | None = None, config: LaunchConfig = DEFAULT
+    spark: SparkSession,
+    root: str,
+    csv_out: str | None = None,
+    table: str | None = None,
+    rides: str | None = None,
+    config: LaunchConfig = DEFAULT,
 ) -> DataFrame:
-    """The weekly incrementality report with the least-squares counterfactual."""
-    s = _study(spark, root, config)
+    """The weekly incrementality report with the least-squares counterfactual.
+
+    With ``rides``, the path of a labelled ride table, the report reads that instead of the raw rides.
+    """
+    s = _study(spark, root, config, rides)
     result = s.report(s.ols_counterfactual())
     return _publish(result, csv_out, table)
 
@@ -366,18 +380,24 @@ def incrementality_report_unrounded(spark: SparkSession, root: str, config: Laun
 
 
 def incrementality_report_by_region_ols(
-    spark: SparkSession, root: str, table: str | None = None, config: LaunchConfig = DEFAULT
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    table: str | None = None,
+    rides: str | None = None,
+    config: LaunchConfig = DEFAULT,
 ) -> DataFrame:
     """The least-squares report computed per region, all regions in one job.
 
-    With ``table`` the report replaces that catalog table, partitioned by a
-    folder-safe key of the region.
+    It is written to ``out``, and replaces the catalog table ``table`` if one is named, both partitioned by a
+    folder-safe key of the region (``region_key``), so that each region can be read alone. With ``rides``,
+    the path of a labelled ride table, the report reads that instead of the raw rides.
     """
-    result = _written(_study(spark, root, config).report_by_region(), None, "region-report")
+    result = _study(spark, root, config, rides).report_by_region()
+    keyed = _written(result.withColumn("region_key", partition_key("region")), out, "region-report", ("region_key",))
     if table is not None:
-        keyed = result.withColumn("region_key", partition_key("region"))
         replace_table(keyed, table, ["region_key"])
-    return result
+    return keyed.drop("region_key")
 
 
 def _publish(result: DataFrame, csv_out: str | None, table: str | None) -> DataFrame:
@@ -391,16 +411,21 @@ def _publish(result: DataFrame, csv_out: str | None, table: str | None) -> DataF
     return result
 
 
+def _ols_report(spark: SparkSession, root: str, config: LaunchConfig) -> DataFrame:
+    s = _study(spark, root, config)
+    return s.report(s.ols_counterfactual())
+
+
 def existing_attribution(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly incremental rides of managed existing riders from the existing lift."""
-    return incrementality_report_ols(spark, root, config=config).select(
+    return _ols_report(spark, root, config).select(
         "week", "existing_volume", "existing_cum_volume", "existing_lift", "existing_inc"
     )
 
 
 def converted_attribution(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly counterfactual and additional rides of converted riders, and their increments."""
-    return incrementality_report_ols(spark, root, config=config).select(
+    return _ols_report(spark, root, config).select(
         "week",
         "converted_volume",
         "converted_cum_volume",
@@ -414,7 +439,7 @@ def converted_attribution(spark: SparkSession, root: str, config: LaunchConfig =
 
 def new_attribution(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Weekly counterfactual and additional rides of new riders, and their increments."""
-    return incrementality_report_ols(spark, root, config=config).select(
+    return _ols_report(spark, root, config).select(
         "week",
         "new_volume",
         "new_cum_volume",
@@ -561,11 +586,24 @@ def train_arimax_models(spark: SparkSession, root: str, out: str | None = None,
     """Fit one regression-with-AR-errors model per activation series; store the table.
 
     The table goes to ``out``, or to a fresh folder under the session's
-    checkpoint folder; the stored table is what the job returns.
+    checkpoint folder; the stored table is what the job returns. The training
+    weeks are scored by the models as fitted and as stored, and a difference
+    fails the job.
     """
     s = _study(spark, root, config)
-    models = arimax.fit_models(s.series, ACTIVATION_KEYS, s.config)
-    return _store(spark, models, _run_output(spark, out, "arimax-models"), ACTIVATION_KEYS)
+    fitted = arimax.fit_models(s.series, ACTIVATION_KEYS, s.config).persist()
+    stored = _store(spark, fitted, _run_output(spark, out, "arimax-models"), ACTIVATION_KEYS)
+    assert_same_scores(s, fitted, stored)
+    fitted.unpersist()
+    return stored
+
+
+def assert_same_scores(study: Study, fitted: DataFrame, stored: DataFrame) -> None:
+    """Raise unless both model tables score the training weeks alike."""
+    scores = (arimax.in_sample(study.series, m, ACTIVATION_KEYS, study.config) for m in (fitted, stored))
+    rows = [r.select(*ACTIVATION_KEYS, "week", "predicted") for r in scores]
+    if not rows[0].exceptAll(rows[1]).union(rows[1].exceptAll(rows[0])).isEmpty():
+        raise ValueError("stored models score their training weeks differently from the fitted ones")
 
 
 def train_arimax_by_region(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
@@ -625,16 +663,30 @@ def arimax_summary(spark: SparkSession, root: str, models_path: str | None = Non
     return arimax.summary(models, fitted, ACTIVATION_KEYS)
 
 
+def counterfactual_backtest(
+    spark: SparkSession, root: str, out: str | None = None, errors_out: str | None = None, config: LaunchConfig = DEFAULT
+) -> DataFrame:
+    """Both models' forecasts of pre-launch weeks from every earlier starting week; also writes their errors."""
+    found = backtest.backtest(_study(spark, root, config).series, ACTIVATION_KEYS, config)
+    found = _written(found, out, "backtest")
+    _written(backtest.errors_by_horizon(found, ACTIVATION_KEYS), errors_out, "backtest-errors")
+    return found
+
+
 def incrementality_report(
     spark: SparkSession,
     root: str,
     models_path: str | None = None,
     csv_out: str | None = None,
     table: str | None = None,
+    rides: str | None = None,
     config: LaunchConfig = DEFAULT,
 ) -> DataFrame:
-    """The weekly incrementality report with the ARIMAX counterfactual."""
-    s = _study(spark, root, config)
+    """The weekly incrementality report with the ARIMAX counterfactual.
+
+    With ``rides``, the path of a labelled ride table, the report reads that instead of the raw rides.
+    """
+    s = _study(spark, root, config, rides)
     counterfactual = arimax.forecast(
         s.series, _stored_models(s, models_path), ACTIVATION_KEYS, s.config
     )

@@ -114,8 +114,13 @@ def full_loglik(b: np.ndarray, phi: np.ndarray, sigma2: float, w: np.ndarray, x:
     return -0.5 * (n * (LOG_2PI + math.log(sigma2)) + logdet + q / sigma2)
 
 
-def nelder_mead(f, x0: np.ndarray, step: float = 0.5, tol: float = 1e-12, max_iter: int = 4000):
-    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex method."""
+def nelder_mead(
+    f, x0: np.ndarray, step: float = 0.5, tol: float = 1e-12, spread: float = 1e-9, max_iter: int = 4000
+):
+    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex method.
+
+    The search ends when values differ by ``tol`` and points by ``spread`` at most.
+    """
     n = len(x0)
     pts = [x0.astype(float)]
     for i in range(n):
@@ -129,7 +134,7 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.5, tol: float = 1e-12, max_it
         vals = [vals[i] for i in order]
         if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol) and np.max(
             np.abs(np.array(pts[1:]) - pts[0])
-        ) < 1e-9:
+        ) < spread:
             break
         centroid = np.mean(pts[:-1], axis=0)
         worst = pts[-1]
@@ -207,8 +212,15 @@ def _hessian(f, x: np.ndarray) -> np.ndarray:
     return h
 
 
-def fit_arimax(y: np.ndarray, x: np.ndarray, p: int, d: int) -> ArimaxFit:
-    """Fit ``y = c + beta x + u``, ``u`` ARIMA(p, d, 0), by exact maximum likelihood."""
+def fit_arimax(
+    y: np.ndarray, x: np.ndarray, p: int, d: int, near: list[float] | None = None, errors: bool = True
+) -> ArimaxFit:
+    """Fit ``y = c + beta x + u``, ``u`` ARIMA(p, d, 0), by exact maximum likelihood.
+
+    ``near`` holds the AR coefficients of a fit to nearly the same weeks. They then replace one of the search's
+    starting points, and one search from each has to do, to about five digits. Without ``errors`` no standard
+    errors are computed.
+    """
     y = np.asarray(y, dtype=float)
     x = np.asarray(x, dtype=float)
     n_obs = len(y)
@@ -238,7 +250,7 @@ def fit_arimax(y: np.ndarray, x: np.ndarray, p: int, d: int) -> ArimaxFit:
             return math.inf
         return -ll if math.isfinite(ll) else math.inf
 
-    starts = [np.zeros(p)]
+    starts = [np.zeros(p) if near is None else _from_unit(ar_to_pacf(np.array(near)))]
     if p:
         starts.insert(0, _from_unit(ar_to_pacf(_conditional_start(w, design, p))))
     best_theta, best_val = None, math.inf
@@ -246,7 +258,9 @@ def fit_arimax(y: np.ndarray, x: np.ndarray, p: int, d: int) -> ArimaxFit:
         starts, best_theta, best_val = [], np.zeros(0), objective(np.zeros(0))
     for theta0 in starts:
         theta, val = theta0, objective(theta0)
-        for _ in range(8):
+        if near is not None:
+            theta, val = nelder_mead(objective, theta0, step=0.1, tol=1e-8, spread=1e-4)
+        for _ in range(8 if near is None else 0):
             new_theta, new_val = nelder_mead(objective, theta, step=0.3 if _ == 0 else 0.05)
             improved = val - new_val
             theta, val = (new_theta, new_val) if new_val <= val else (theta, val)
@@ -266,11 +280,13 @@ def fit_arimax(y: np.ndarray, x: np.ndarray, p: int, d: int) -> ArimaxFit:
     def neg_ll(par: np.ndarray) -> float:
         return -full_loglik(par[:k], par[k : k + p], par[-1], w, design)
 
-    try:
-        cov = np.linalg.inv(_hessian(neg_ll, params))
-        stderr = [float(math.sqrt(v)) if v > 0 else None for v in np.diag(cov)]
-    except (np.linalg.LinAlgError, ValueError):
-        stderr = [None] * len(params)
+    stderr: list[float | None] = [None] * len(params)
+    if errors:
+        try:
+            cov = np.linalg.inv(_hessian(neg_ll, params))
+            stderr = [float(math.sqrt(v)) if v > 0 else None for v in np.diag(cov)]
+        except (np.linalg.LinAlgError, ValueError):
+            pass
 
     intercept = float(b[0]) if d == 0 else None
     beta = float(b[-1])
@@ -336,3 +352,28 @@ def fit_series_frame(pdf, keys: list[str], orders: dict[str, tuple[int, int]], l
         status=fit.status,
     )
     return pd.DataFrame([row])
+
+
+def backtest_series_frame(pdf, keys: list[str], orders: dict[str, tuple[int, int]], horizon: int):
+    """Forecasts from each origin of one block of origins of a series.
+
+    ``pdf`` has the series' weeks (``week``, ``managed``, ``organic``) with ``is_origin`` set on those to
+    forecast from. Each fit sees the weeks before its origin only, and starts near the one before it.
+    """
+    import pandas as pd
+
+    pdf = pdf.sort_values("week", ignore_index=True)
+    y, x = pdf["managed"].to_numpy(float), pdf["organic"].to_numpy(float)
+    order = orders.get(pdf["activation_type"][0])
+    near, found = None, []
+    for at in np.flatnonzero(pdf["is_origin"]) if order else []:
+        fit = fit_arimax(y[:at], x[:at], *order, near=near, errors=False)
+        if fit.status != "ok":
+            continue
+        near = fit.phi
+        ahead = pdf.iloc[at : at + horizon]
+        u = forecast_residuals(fit.phi, fit.d, fit.tail_u, len(ahead))
+        predicted = (fit.intercept or 0.0) + fit.beta * x[at : at + horizon] + u
+        found.append(ahead[[*keys, "week"]].assign(origin=pdf["week"][at], predicted=predicted))
+    columns = [*keys, "origin", "week", "predicted"]
+    return pd.concat(found)[columns] if found else pd.DataFrame(columns=columns)

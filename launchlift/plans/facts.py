@@ -32,6 +32,18 @@ from launchlift.operators.relational import top_per_key
 from launchlift.sources.tables import is_exactly, scan_since
 
 FINISHED = "finished"
+COHORT_COLUMNS = (
+    "entity_id",
+    "main_profile_id",
+    "main_program_type",
+    "main_program_class",
+    "main_activated_at",
+    "signup_at",
+    "signup_after_launch",
+    "first_activated_at",
+    "cohort",
+    "subcohort",
+)
 
 
 def qualifying_condition() -> F.Column:
@@ -149,19 +161,15 @@ def profile_event_bounds(events: DataFrame, since: str | None) -> DataFrame:
     )
 
 
-def profile_first_activation(
-    tags: DataFrame,
-    enterprise: DataFrame,
-    members: DataFrame,
-    orgs: DataFrame,
-    since: str | None,
+def profile_first_rides(
+    tags: DataFrame, enterprise: DataFrame, members: DataFrame, since: str | None
 ) -> DataFrame:
-    """Earliest finished enterprise ride per profile, with that ride's organisation.
+    """Each profile's earliest finished enterprise ride as a struct ``first``.
 
     Raw tag rows are paired with finished enterprise rows of members.  The
-    organisation is taken from the earliest pair, ties to the lower ride id
-    and then the lower organisation (nulls last); pairs without a time never
-    win.  ``min_by`` keeps this a decomposable aggregate.
+    earliest pair wins, ties to the lower ride id and then the lower
+    organisation (nulls last); pairs without a time never win.  The minimum
+    of the struct is decomposable, so firsts of parts of the rides can be merged.
     """
     tag_rows = scan_since(tags, since).where(F.col("profile_id").isNotNull()).select(
         "activity_id", "profile_id"
@@ -182,9 +190,13 @@ def profile_first_activation(
             F.col("org_id"),
         ),
     )
-    first = pairs.groupBy("profile_id").agg(
-        F.min("requested_at").alias("activated_at"),
-        F.min_by("org_id", order_key).alias("org_id"),
+    return pairs.groupBy("profile_id").agg(F.min(order_key).alias("first"))
+
+
+def profile_first_activation(first_rides: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Activation time of each profile, with the organisation of its first ride and that one's eligibility."""
+    first = first_rides.select(
+        "profile_id", F.col("first.requested_at").alias("activated_at"), F.col("first.org_id").alias("org_id")
     )
     return first.join(orgs.select("org_id", "eligibility"), "org_id", "left").select(
         "profile_id", "activated_at", "org_id", "eligibility"
@@ -256,18 +268,7 @@ def entity_cohorts(
     labelled = labelled.withColumn(
         "cohort", classify_cohort("first_activated_at", "signup_after_launch", config.launch_ts)
     ).withColumn("subcohort", classify_subcohort("cohort", "main_program_class"))
-    return labelled.select(
-        "entity_id",
-        "main_profile_id",
-        "main_program_type",
-        "main_program_class",
-        "main_activated_at",
-        "signup_at",
-        "signup_after_launch",
-        "first_activated_at",
-        "cohort",
-        "subcohort",
-    )
+    return labelled.select(*COHORT_COLUMNS)
 
 
 def profile_times(event_bounds: DataFrame, first_activation: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlift.operators.relational import join_keys
@@ -32,30 +32,34 @@ def fit_ols(
     depend on summation order.  A constant regressor gives slope 0 and the
     mean of ``y``.
     """
-    xs, ys = F.col(x).cast(EXACT), F.col(y).cast(EXACT)
     sums = train.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast(EXACT).alias("n"),
-        F.sum(xs).alias("sx"),
-        F.sum(ys).alias("sy"),
-        F.sum(xs * xs).alias("sxx"),
-        F.sum(xs * ys).alias("sxy"),
-        F.max("week").alias("train_end"),
+        *(total.alias(name) for name, total in line_sums(y, x).items()), F.max("week").alias("train_end")
     )
+    return with_line(sums).select(*keys, F.col("n").cast("long").alias("n_obs"), "slope", "intercept", "train_end")
+
+
+def line_sums(y: str, x: str) -> dict[str, Column]:
+    """The exact sums that a line of ``y`` on ``x`` follows from."""
+    xs, ys = F.col(x).cast(EXACT), F.col(y).cast(EXACT)
+    return {
+        "n": F.sum(F.lit(1).cast(EXACT)),
+        "sx": F.sum(xs),
+        "sy": F.sum(ys),
+        "sxx": F.sum(xs * xs),
+        "sxy": F.sum(xs * ys),
+    }
+
+
+def with_line(sums: DataFrame) -> DataFrame:
+    """Adds ``slope`` and ``intercept`` to rows that hold the sums of :func:`line_sums`."""
     num = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
     den = (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
     slope = F.when(den == 0, F.lit(0.0)).otherwise(num / den)
-    fitted = sums.withColumn("slope", slope).withColumn(
+    return sums.withColumn("slope", slope).withColumn(
         "intercept",
         (F.col("sy").cast("double") - F.col("slope") * F.col("sx").cast("double"))
         / F.col("n").cast("double"),
     )
-    return fitted.select(
-        *keys,
-        F.col("n").cast("long").alias("n_obs"),
-        "slope",
-        "intercept",
-        "train_end",
-    )
 
 
 def predict_ols(

@@ -31,20 +31,28 @@ def managed_cohort_rides(
     cohort_names: Sequence[str] = COHORTS,
 ) -> DataFrame:
     """Member rides of managed-main-profile riders of the launch cohorts, with week."""
-    rides = member_rides.where(F.col("is_program")) if program_only else member_rides
-    riders = cohorts.where(
-        (F.col("main_program_class") == "managed") & F.col("cohort").isin(*cohort_names)
-    ).select("entity_id", "cohort", "main_activated_at")
+    riders = cohorts.where(_managed(cohort_names)).select(
+        "entity_id", "cohort", "main_program_class", "main_activated_at"
+    )
+    return labelled_cohort_rides(member_rides.join(riders, "entity_id"), config, program_only, cohort_names)
+
+
+def _managed(cohort_names: Sequence[str]) -> F.Column:
+    return (F.col("main_program_class") == "managed") & F.col("cohort").isin(*cohort_names)
+
+
+def labelled_cohort_rides(
+    rides: DataFrame, config: LaunchConfig, program_only: bool = False, cohort_names: Sequence[str] = COHORTS
+) -> DataFrame:
+    """The same from rides that carry their rider's labels already, so that no join is needed."""
+    if program_only:
+        rides = rides.where("is_program")
     day = F.to_date("requested_at")
     last_day = config.last_week + dt.timedelta(days=6)
     in_range = (day >= F.lit(config.launch)) & F.when(
         F.col("cohort") == "existing", day <= F.lit(config.report_end)
     ).otherwise(day <= F.lit(last_day))
-    return (
-        rides.join(riders, "entity_id")
-        .where(in_range)
-        .withColumn("week", week_start("requested_at"))
-    )
+    return rides.where(_managed(cohort_names) & in_range).withColumn("week", week_start("requested_at"))
 
 
 def activation_bound(config: LaunchConfig, cutoff: str = "start_of_day") -> F.Column:

@@ -8,11 +8,13 @@ tables are written partitioned and never funnelled through one task.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchlift.sources.tables import read_stored
+
 
 def write_csv(
     df: DataFrame,
@@ -59,6 +61,18 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    """The table at ``path``; built and written first, unless an earlier run has finished that.
+
+    A marker beside the data is written last, so a run that was cut short starts the table again.
+    """
+    marker = read_stored(spark, f"{path}/finished", "id long")
+    if marker is None or marker.isEmpty():
+        write_partitioned(build(), f"{path}/rows", partition_by)
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/finished")
+    return spark.read.parquet(f"{path}/rows")
+
+
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Drop-and-create a catalog table from ``df``."""
     writer = df.write.mode("overwrite").format("parquet")

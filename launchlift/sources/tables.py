@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlift.schemas import SOURCES
+from launchlift.schemas import DAY_PARTITIONED, SOURCES
 
 
 def source_path(root: str, name: str) -> str:
@@ -54,18 +54,29 @@ class Sources:
 
     Each table is read at most once per ``Sources`` object, so a plan that
     uses a table several times shares one scan node and Spark can reuse its
-    exchanges.
+    exchanges.  With ``before`` (a day as text) the study knows only what had
+    arrived by then: rows of earlier days, and lifts entered earlier.
     """
 
     spark: SparkSession
     root: str
+    before: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_source(self.spark, self.root, name)
+            rows = read_source(self.spark, self.root, name)
+            if self.before is not None and name in DAY_PARTITIONED:
+                rows = rows.where(F.col("ds") < F.lit(self.before))
+            elif self.before is not None and name == "lifts":
+                rows = rows.where(F.col("entered_at") < F.to_timestamp_ntz(F.lit(self.before)))
+            self._cache[name] = rows
         return self._cache[name]
 
+    def with_tables(self, **tables: DataFrame) -> Sources:
+        """These sources with some tables replaced by the given rows."""
+        return Sources(self.spark, self.root, self.before, self._cache | tables)
+
     def since(self, name: str, day: str | None) -> DataFrame:
         return scan_since(self.table(name), day)
 

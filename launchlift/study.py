@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.plans import activations, facts, lifts, ols, outcomes, report, volumes
@@ -108,14 +109,14 @@ class Study:
 
     @cached_property
     def profile_activation(self) -> DataFrame:
-        first = facts.profile_first_activation(
-            self.sources.tags,
-            self.sources.enterprise,
-            self.members,
-            self.sources.orgs,
-            self.config.activation_since,
+        activation = facts.profile_first_activation(self.profile_first_rides, self.sources.orgs)
+        return self._stage(activation, "profile_activation")
+
+    @cached_property
+    def profile_first_rides(self) -> DataFrame:
+        return facts.profile_first_rides(
+            self.sources.tags, self.sources.enterprise, self.members, self.config.activation_since
         )
-        return self._stage(first, "profile_activation")
 
     @cached_property
     def entity_activation(self) -> DataFrame:
@@ -224,12 +225,15 @@ class Study:
     def lifts(self) -> DataFrame:
         return lifts.resolve_lifts(self.sources.lifts)
 
+    def cohort_rides(self, program_only: bool = False) -> DataFrame:
+        return volumes.managed_cohort_rides(
+            self.member_rides, self.cohorts, self.config, program_only=program_only
+        )
+
     def cohort_volumes(
         self, cutoff: str = "start_of_day", program_only: bool = False, by_region: bool = False
     ) -> DataFrame:
-        rides = volumes.managed_cohort_rides(
-            self.member_rides, self.cohorts, self.config, program_only=program_only
-        )
+        rides = self.cohort_rides(program_only)
         if not by_region:
             return volumes.cohort_weekly_volumes(rides, self.config, cutoff=cutoff)
         regions = self.member_rides.select("region").distinct()
@@ -254,3 +258,37 @@ class Study:
             self.config,
             keys=["region"],
         )
+
+
+class RideStudy(Study):
+    """A study that reads the stored labelled ride table in place of the raw rides.
+
+    Labels of riders and profiles come with the rides, so series, volumes and reports need no further
+    table but the users' first rides and the lifts.
+    """
+
+    def __init__(
+        self, sources: Sources, rides: DataFrame, config: LaunchConfig = DEFAULT, lift_rows: DataFrame | None = None
+    ) -> None:
+        super().__init__(sources, config)
+        self.rides = rides
+        if lift_rows is not None:
+            self.sources = sources.with_tables(lifts=lift_rows)
+
+    @cached_property
+    def member_rides(self) -> DataFrame:
+        return self.rides.select("activity_id", "entity_id", "requested_at", "region", "is_program", "ds")
+
+    @cached_property
+    def ride_classes(self) -> DataFrame:
+        return self.rides.where("is_program").select(
+            "activity_id", "entity_id", "profile_id", "program_type", "profile_activated_at", "program_class"
+        )
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        labels = [c for c in facts.COHORT_COLUMNS if c != "entity_id"]
+        return self.rides.groupBy("entity_id").agg(*(F.first(c).alias(c) for c in labels))
+
+    def cohort_rides(self, program_only: bool = False) -> DataFrame:
+        return volumes.labelled_cohort_rides(self.rides, self.config, program_only)
