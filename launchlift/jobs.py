@@ -8,12 +8,14 @@ return the DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
-from launchlift.plans import activations, arimax, backtest, checks, facts, lifts, ols, outcomes, report, volumes
+from launchlift.plans import activations, arimax, backtest, checks, facts, lifts, ols, outcomes, report, trends, volumes
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
 from launchlift.sources.sinks import (
     partition_key,
@@ -613,15 +615,16 @@ def train_arimax_by_region(spark: SparkSession, root: str, out: str | None = Non
     return _store(spark, models, _run_output(spark, out, "arimax-region-models"), REGION_KEYS)
 
 
-def _stored_models(study: Study, models_path: str | None) -> DataFrame:
+def _stored_models(study: Study, models_path: str | None, keys: tuple[str, ...] = ACTIVATION_KEYS) -> DataFrame:
     """The stored model table with standard errors; fitted and stored first if absent."""
     if models_path is None:
-        models = arimax.fit_models(study.series, ACTIVATION_KEYS, study.config)
+        series = study.series if keys == ACTIVATION_KEYS else study.series_by_region
+        models = arimax.fit_models(series, keys, study.config)
         models_path = _run_output(study.spark, None, "arimax-models")
         if models_path is None:
             return models
         arimax.save_models(models, models_path)
-    return arimax.load_models(study.spark, models_path, ACTIVATION_KEYS)
+    return arimax.load_models(study.spark, models_path, keys)
 
 
 def score_counterfactual(
@@ -694,6 +697,48 @@ def incrementality_report(
     return _publish(result, csv_out, table)
 
 
+def launch_effect_bounds(spark: SparkSession, root: str, models_path: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """95 % bounds of each week's forecast activations and of the excess activations summed since launch."""
+    s = _study(spark, root, config)
+    models = _stored_models(s, models_path)
+    scored = arimax.forecast(s.series, models, ACTIVATION_KEYS, s.config)
+    return arimax.effect_bounds(scored, models, ACTIVATION_KEYS, s.config)
+
+
+def model_diagnostics(
+    spark: SparkSession,
+    root: str,
+    models_path: str | None = None,
+    region_models_path: str | None = None,
+    config: LaunchConfig = DEFAULT,
+) -> DataFrame:
+    """Residual tests of every overall and regional model: autocorrelation, normality and steady variance."""
+    s = _study(spark, root, config)
+    overall = arimax.diagnostics(s.series, _stored_models(s, models_path), ACTIVATION_KEYS, s.config)
+    models = _stored_models(s, region_models_path, REGION_KEYS)
+    regional = arimax.diagnostics(s.series_by_region, models, REGION_KEYS, s.config)
+    overall = overall.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("region"), "*")
+    return overall.unionByName(regional.withColumn("scope", F.lit("region")))
+
+
+def rolling_active_riders(spark: SparkSession, root: str, riders_out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Distinct program riders of the last week, 4 weeks, quarter and year, per region and over all.
+
+    The riders of each week are written to ``riders_out``, from which any other run of weeks can be counted.
+    """
+    since = config.activation_since
+    weekly = _written(trends.weekly_riders(_study(spark, root, config).sources.activities, since), riders_out, "weekly-riders")
+    first = dt.date.fromisoformat(since) + dt.timedelta(7 * 52)
+    return trends.rolling_riders(weekly, first - dt.timedelta(first.weekday()), config.last_week)
+
+
+def seasonally_adjusted_rides(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Weekly program rides split into level, season and rest; the season comes from the years before the launch year."""
+    first = config.season_start + dt.timedelta(-config.season_start.weekday() % 7)
+    weekly = trends.weekly_program_rides(_study(spark, root, config).sources.activities, first, config.last_week)
+    return trends.seasonally_adjusted(weekly, first + dt.timedelta(7 * 26))
+
+
 # Streaming ----------------------------------------------------------------------------
 
 

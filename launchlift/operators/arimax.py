@@ -377,3 +377,60 @@ def backtest_series_frame(pdf, keys: list[str], orders: dict[str, tuple[int, int
         found.append(ahead[[*keys, "week"]].assign(origin=pdf["week"][at], predicted=predicted))
     columns = [*keys, "origin", "week", "predicted"]
     return pd.concat(found)[columns] if found else pd.DataFrame(columns=columns)
+
+
+def tail_of_f(f: float, h: int) -> float:
+    """Probability that an F(h, h) variable exceeds ``f``, by the continued fraction of the incomplete beta function."""
+    a, x = h / 2, 1 / (1 + f)
+    if x > 0.5:  # the fraction converges fast below the middle, and both degrees are equal
+        return 1 - tail_of_f(1 / f, h)
+    front = math.exp(math.lgamma(2 * a) - 2 * math.lgamma(a) + a * math.log(x) + a * math.log1p(-x)) / a
+    value = 1.0
+    for m in range(200, 0, -1):
+        even = m * (a - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (2 * a + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        value = 1 + even / (1 + odd / value)
+    first = -2 * a * x / (a + 1)
+    return front / (1 + first / value)
+
+
+def residual_tests(r: np.ndarray) -> dict[str, float | None]:
+    """Ljung-Box (lag 1), Jarque-Bera and variance-ratio statistics of residuals, with p-values; None if undefined."""
+    n, h = len(r), round(len(r) / 3)
+    found: dict[str, float | None] = {"n": n}
+    c = r - r.mean() if n else r
+    m2 = float(np.mean(c**2)) if n else 0.0
+    if n > 1 and m2 > 0:
+        box = n * (n + 2) * float(c[1:] @ c[:-1] / (c @ c)) ** 2 / (n - 1)
+        skewness, kurtosis = float(np.mean(c**3)) / m2**1.5, float(np.mean(c**4)) / m2**2
+        bera = n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
+        # Chi-square tails with one and two degrees of freedom.
+        found |= {"ljung_box": box, "ljung_box_p": math.erfc(math.sqrt(box / 2))}
+        found |= {"jarque_bera": bera, "jarque_bera_p": math.exp(-bera / 2)}
+    first, last = float(r[:h] @ r[:h]), float(r[n - h :] @ r[n - h :])
+    if h and first > 0:
+        ratio = last / first
+        upper = tail_of_f(ratio, h) if ratio > 0 else 1.0
+        found |= {"variance_ratio": ratio, "variance_ratio_p": 2 * min(upper, 1 - upper)}
+    return found
+
+
+def standard_residuals(y, x, intercept: float | None, beta: float, phi, sigma2: float, d: int) -> np.ndarray:
+    """Errors of one-step predictions from all earlier values, in standard deviations, after the first ``d``."""
+    u = np.asarray(y, float) - (intercept or 0.0) - beta * np.asarray(x, float)
+    white, _ = _whiten(np.asarray(phi, float), np.diff(u, n=d)[:, None])
+    return white[:, 0] / math.sqrt(sigma2)
+
+
+def diagnose_series_frame(pdf, keys: list[str]):
+    """Residual tests of one series: its training weeks, each with the model's estimates."""
+    import pandas as pd
+
+    pdf = pdf.sort_values("week")
+    m = pdf.iloc[0]
+    intercept = None if pd.isna(m["intercept"]) else m["intercept"]
+    r = standard_residuals(pdf["managed"], pdf["organic"], intercept, m["beta"], m["phi"], m["sigma2"], int(m["d"]))
+    return pd.DataFrame([{k: m[k] for k in keys} | dict.fromkeys(TESTS) | residual_tests(r)])
+
+
+TESTS = ("n", "ljung_box", "ljung_box_p", "jarque_bera", "jarque_bera_p", "variance_ratio", "variance_ratio_p")

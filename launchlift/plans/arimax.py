@@ -212,3 +212,56 @@ def summary(models: DataFrame, fitted: DataFrame, keys: Sequence[str]) -> DataFr
         "n_obs",
     )
     return join_keys(out, diag, keys, "left")
+
+
+def effect_bounds(scored: DataFrame, models: DataFrame, keys: Sequence[str], config: LaunchConfig) -> DataFrame:
+    """95 % bounds of each forecast and of the excess summed since launch.
+
+    ``scored`` comes from :func:`forecast`. A week's error is a sum of the innovations since training, weighed by
+    the model's moving-average form; differenced models add these weights up. Errors of several weeks share
+    innovations, so those of a sum are weighed by the running sum of the weights.
+    """
+    keys = list(keys)
+    steps = F.floor(F.datediff(F.lit(config.last_week), "train_end") / 7).cast("int")
+    ok = models.where(F.col("status") == "ok").withColumn("_h", steps).where("_h >= 1")
+    weights = F.expr(
+        "aggregate(sequence(1, _h), array(1D), (w, h) -> concat(w, array("
+        "CASE WHEN p = 0 THEN 0D ELSE aggregate(sequence(1, least(p, h)), 0D, "
+        "(s, i) -> s + phi[i - 1] * w[h - i]) END)))"
+    )
+    each = ok.select(*keys, "d", "sigma2", "train_end", F.posexplode(F.slice(weights, 1, F.col("_h"))).alias("_k", "_w"))
+    so_far = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for order in range(1, max(d for _, _, d in config.arimax_orders) + 1):
+        each = each.withColumn("_w", F.when(F.col("d") >= order, F.sum("_w").over(so_far)).otherwise(F.col("_w")))
+    errors = (
+        each.withColumn("_sum", F.sum("_w").over(so_far))
+        .withColumn("error_sd", F.sqrt(F.col("sigma2") * F.sum(F.col("_w") * F.col("_w")).over(so_far)))
+        .withColumn("total_sd", F.sqrt(F.col("sigma2") * F.sum(F.col("_sum") * F.col("_sum")).over(so_far)))
+        .select(*keys, F.date_add("train_end", (F.col("_k") + 1) * 7).alias("week"), "error_sd", "total_sd")
+    )
+    weekly = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = join_keys(scored, errors, [*keys, "week"]).withColumn(
+        "total_excess", F.sum(F.col("actual") - F.col("predicted")).over(weekly)
+    )
+
+    def bounds(value: str, sd: str, prefix: str) -> list[F.Column]:
+        return [(F.col(value) + sign * 1.96 * F.col(sd)).alias(prefix + name) for name, sign in (("lower", -1), ("upper", 1))]
+
+    return both.select(
+        *keys, "week", "actual", "predicted", "error_sd", *bounds("predicted", "error_sd", ""),
+        "total_excess", "total_sd", *bounds("total_excess", "total_sd", "total_"),
+    )
+
+
+def diagnostics(series: DataFrame, models: DataFrame, keys: Sequence[str], config: LaunchConfig) -> DataFrame:
+    """Residual tests of every fitted model over its training weeks; a group is one series, bounded by the calendar."""
+    keys = list(keys)
+    ok = models.where(F.col("status") == "ok").select(*keys, "d", "intercept", "beta", "phi", "sigma2")
+    train = join_keys(series.where(F.col("week") < F.lit(config.launch)), ok, keys)
+    diagnose = estimator.diagnose_series_frame
+
+    def test_group(pdf):
+        return diagnose(pdf, keys)
+
+    schema = ", ".join([f"`{k}` string" for k in keys] + [f"{t} {'long' if t == 'n' else 'double'}" for t in estimator.TESTS])
+    return train.groupBy(*keys).applyInPandas(test_group, schema)
