@@ -17,6 +17,11 @@ def week_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(_col(c)), "week")
 
 
+def iso_text(c: str | Column) -> Column:
+    """The date of ``c`` as text, year first (2025-08-04), in which form text order is day order."""
+    return F.date_format(F.to_date(_col(c)), "yyyy-MM-dd")
+
+
 def iso_week(c: str | Column) -> Column:
     """ISO week number of a date."""
     return F.weekofyear(_col(c))

@@ -19,6 +19,7 @@ from launchlift.plans import activations, arimax, backtest, checks, facts, lifts
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
 from launchlift.sources.sinks import (
     partition_key,
+    replace_bucketed_table,
     replace_table,
     run_folder,
     write_csv,
@@ -140,9 +141,23 @@ def activity_profile_times(spark: SparkSession, root: str, config: LaunchConfig
     return _study(spark, root, config).activity_profile_times
 
 
-def build_activity_facts(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
-    """The labelled ride table; with ``out``, written there partitioned by day."""
+def build_activity_facts(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    table: str | None = None,
+    buckets: int = 200,
+    config: LaunchConfig = DEFAULT,
+) -> DataFrame:
+    """The labelled ride table; with ``out``, written there partitioned by day.
+
+    With ``table`` it replaces that catalog table, bucketed by ride, so that joins with other tables of
+    rides need no shuffle of it.
+    """
     rides = _study(spark, root, config).activity_facts
+    if table is not None:
+        replace_bucketed_table(rides, table, "activity_id", buckets)
+        rides = spark.table(table)
     if out is not None:
         write_partitioned(rides, out, ["ds"])
         return spark.read.schema(rides.schema).parquet(out).select(*rides.columns)

@@ -61,3 +61,16 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
         term = left[k].eqNullSafe(r[renamed[k]])
         cond = term if cond is None else cond & term
     return left.join(r, cond, how).drop(*renamed.values())
+
+
+def join_windows(df: DataFrame, day: str, windows: DataFrame, start: str, end: str, bin_days: int = 28) -> DataFrame:
+    """Pairs each row with every window whose days, ``start`` to ``end`` inclusive, hold its ``day``.
+
+    Windows may overlap. Both sides are dealt to bins of ``bin_days`` days, a window to all that it touches, and
+    joined on the bin, so this is no nested-loop join. Rows without a day and windows without a bound match nothing.
+    """
+    number = lambda c: F.floor(F.datediff(F.col(c), F.lit("1970-01-01").cast("date")) / bin_days)
+    touched = F.when(F.col(start) <= F.col(end), F.sequence(number(start), number(end)))
+    binned = windows.withColumn("_bin", F.explode(touched))
+    inside = F.col(day).between(F.col(start), F.col(end))
+    return df.withColumn("_bin", number(day)).join(binned, "_bin").where(inside).drop("_bin")

@@ -288,10 +288,11 @@ def activity_profile_times(
 ) -> DataFrame:
     """Own and main profile of each labelled ride with their times and launch flags."""
     rides = member_rides.join(users.select("entity_id"), "entity_id", "left_semi")
-    own = rides.join(
-        collapsed.select("activity_id", "profile_id"), "activity_id", "left"
-    ).withColumn("profile_id", F.when(F.col("is_program"), F.col("profile_id")))
-    own = own.join(
+    # Only program rides meet the profiles; personal ones would all join on a null profile.
+    program = rides.where("is_program").select("activity_id").join(
+        collapsed.select("activity_id", "profile_id"), "activity_id"
+    )
+    program = program.join(
         times.select(
             "profile_id",
             F.col("created_at").alias("profile_created_at"),
@@ -300,6 +301,7 @@ def activity_profile_times(
         "profile_id",
         "left",
     )
+    own = rides.join(program, "activity_id", "left")
     main = cohorts.select("entity_id", "main_profile_id", "signup_after_launch").join(
         times.select(
             F.col("profile_id").alias("main_profile_id"),

@@ -81,6 +81,16 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     writer.saveAsTable(name)
 
 
+def replace_bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> None:
+    """Replace a catalog table by ``df``, dealt to ``buckets`` by ``key`` and sorted within each.
+
+    Joins and groupings on ``key`` then read the table without shuffling it. One key's rows share a bucket,
+    so choose a key without a value that holds a large part of the rows, or leave joins on it to a shuffle.
+    """
+    dealt = df.repartition(buckets, key)
+    dealt.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names; required for staging."""
     folder = spark.sparkContext.getCheckpointDir()

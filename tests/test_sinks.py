@@ -11,6 +11,13 @@ from launchlift.plans import lifts
 from tests.conftest import data_dir
 
 
+def test_bucketed_rides_join_without_a_shuffle(spark):
+    rides = jobs.build_activity_facts(spark, data_dir("sf0.001"), table="bucketed_rides_test", buckets=5)
+    other = spark.range(1000).withColumnRenamed("id", "activity_id").repartition(3).hint("merge")
+    plan = rides.hint("merge").join(other, "activity_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_report_csv_is_one_sorted_file_with_header(spark, scratch):
     out = os.path.join(scratch, "report-csv")
     report = jobs.incrementality_report_ols(spark, data_dir("sf0.001"), csv_out=out)

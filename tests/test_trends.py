@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
+from launchlift.functions.dates import iso_text
 from launchlift.operators import arimax as estimator
+from launchlift.operators.relational import join_windows
 from launchlift.operators.series import add_lags
 from launchlift.plans import arimax, backtest, facts, trends
 from launchlift.schemas import SOURCES
@@ -155,3 +157,23 @@ def test_first_ride_of_a_profile_breaks_ties_by_ride_and_organisation(spark):
     orgs = spark.createDataFrame([(7, "Eligible")], SOURCES["orgs"])
     first = facts.profile_first_activation(facts.profile_first_rides(tags, enterprise, members, "2021-05-01"), orgs)
     assert {tuple(r) for r in first.collect()} == {(100, at, 7, "Eligible"), (200, None, None, None)}
+
+
+def test_rows_meet_every_window_that_holds_them(spark):
+    dice = random.Random(9)
+    day = lambda: week(0) + dt.timedelta(dice.randint(-300, 300))
+    rows = [(i, day()) for i in range(300)] + [(300, None)]
+    windows = [(i, *sorted((day(), day()))) for i in range(30)] + [(30, week(1), week(0)), (31, None, week(0)), (32, week(0), week(0))]
+    found = join_windows(
+        spark.createDataFrame(rows, "id int, day date"), "day",
+        spark.createDataFrame(windows, "name int, first date, last date"), "first", "last",
+    )
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {(i, n) for i, d in rows for n, a, b in windows if d and a and a <= d <= b}
+    pairs = [(r.id, r.name) for r in found.collect()]
+    assert set(pairs) == want and len(pairs) == len(want)
+
+
+def test_days_as_text(spark):
+    rows = spark.createDataFrame([(dt.datetime(2025, 8, 4, 23, 59),), (None,)], "at timestamp_ntz")
+    assert [r[0] for r in rows.select(iso_text("at")).collect()] == ["2025-08-04", None]
