@@ -38,11 +38,12 @@ def weekly_report_run(
 
     ``entered`` has the lift rows typed in for this run. Lifts, labelled rides, models and report are stored
     below ``out`` in a folder of the run date; the report reads the stored rides, not the raw tables. It is
-    also written as one CSV file, and replaces the catalog table ``table`` if one is named. ``parameters``
-    change fields of the study's configuration.
+    also written as one CSV file, and replaces the report of the run before, in ``out``/report and in the
+    catalog table ``table`` if one is named. ``parameters`` change fields of the study's configuration.
     """
     config = LaunchConfig.for_run(run_date, **parameters)
-    folder = f"{out or run_folder(spark, 'weekly')}/run_date={run_date}"
+    out = out or run_folder(spark, "weekly")
+    folder = f"{out}/run_date={run_date}"
     known = Sources(spark, root, before=str(run_date))
     lift_rows = write_once(spark, f"{folder}/lifts", lambda: lifts.upsert_lifts(known.lifts, entered))
     rides = write_once(spark, f"{folder}/rides", lambda: Study(known, config).activity_facts, ["ds"])
@@ -54,6 +55,7 @@ def weekly_report_run(
 
     result = write_once(spark, f"{folder}/report", report)
     write_csv(result, f"{folder}/report-csv", order_by=["week"])
+    write_partitioned(result, f"{out}/report")
     if table is not None:
         replace_table(result, table)
     return result

@@ -45,6 +45,7 @@ def test_weekly_run_reports_what_was_known_on_its_date(spark, entered, tmp_path)
     assert [r.week for r in report] == [dt.date(2025, 8, 4) + dt.timedelta(7 * i) for i in range(14)]
     assert (report[-1].existing_lift, report[-1].converted_lift) == (0.0137, 1.1763)
     assert spark.table("weekly_run_test").orderBy("week").collect() == report
+    assert spark.read.parquet(f"{out}/report").orderBy("week").collect() == report
 
     # Built from the raw tables of that day, without any later row, the report is the same.
     past = tables_before(spark, root, RUN_DATE, f"{tmp_path}/past")
@@ -54,10 +55,12 @@ def test_weekly_run_reports_what_was_known_on_its_date(spark, entered, tmp_path)
     forecast = jobs.arimax.forecast(study.series, models, ("activation_type",), study.config)
     assert study.report(forecast).orderBy("week").collect() == report
 
-    written = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(out) for f in fs if "csv" not in d}
+    # Lifts, rides, models and the dated report aren't written again.
+    stored = lambda: {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(out) for f in fs if "/rows" in d}
+    written = stored()
     again = runs.weekly_report_run(spark, root, RUN_DATE, entered, out).orderBy("week").collect()
     assert again == report
-    assert written == {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(out) for f in fs if "csv" not in d}
+    assert written and written == stored()
     (csv,) = [f for f in os.listdir(f"{out}/run_date={RUN_DATE}/report-csv") if f.endswith(".csv")]
     with open(f"{out}/run_date={RUN_DATE}/report-csv/{csv}") as lines:
         assert [line.split(",")[2] for line in lines] == ["week", *(str(r.week) for r in report)]
