@@ -1,11 +1,12 @@
 """Operators on whole tables: near-duplicates, search, mixing, tool calls, toxicity."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from launchlift.llm import lattice, metric_tree, mixture, simhash, tool_calls, toxicity
+from launchlift.llm import lattice, metric_tree, mixture, simhash, token_counts, tool_calls, toxicity
 from launchlift.llm.components import connected_components
 
 
@@ -260,3 +261,19 @@ def test_text_without_spaces_weighs_by_its_letters(spark):
     texts = ["one two  three", "漢字を書く", "漢字 and words", "ภาษาไทย", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     assert [r[0] for r in rows.select(mixture.word_count(F.col("text"))).collect()] == [3, 5, 4, 7, 1, 1]
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = spark.createDataFrame([], "doc_id long, source string, text string")
+    assert simhash.near_duplicates(docs).collect() == []
+    assert mixture.mix_sources(docs, mixture.word_count(F.col("text"))).collect() == []
+    vectors = spark.createDataFrame([], "vec_id long, vector array<float>, label int")
+    assert lattice.similar_vectors(vectors).collect() == []
+    assert metric_tree.top_inner_products(vectors, F.col("vec_id") % 2 == 0, k=3).collect() == []
+
+
+def test_token_budget_of_no_texts(spark, vocabulary):
+    rows = spark.createDataFrame([], "text string").repartition(2)
+    assert rows.select(token_counts.token_budget(F.col("text"), vocabulary, 9)).collect() == []
+    counts = token_counts.prefix_counts(vocabulary).fit(pa.array([""]), 9)
+    assert [c.tolist() for c in counts] == [[0], [0]]
