@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
-from launchlift.plans import activations, arimax, backtest, checks, facts, lifts, ols, outcomes, report, trends, volumes
+from launchlift.plans import activations, arimax, backtest, checks, facts, lifts, ols, outcomes, repairs, report, trends, volumes
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
 from launchlift.sources.sinks import (
     partition_key,
@@ -736,6 +736,17 @@ def model_diagnostics(
     return overall.unionByName(regional.withColumn("scope", F.lit("region")))
 
 
+def label_repair_impact(spark: SparkSession, root: str, spellings_out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Weekly managed rides per cohort as reported, and with labels repaired that differ in case or outer white space.
+
+    The repaired spellings are written to ``spellings_out`` with their number of rows.
+    """
+    sources = Sources(spark, root)
+    _written(repairs.repaired_spellings(sources), spellings_out, "repaired-spellings")
+    stored, repaired = (Study(s, config).cohort_volumes() for s in (sources, repairs.repaired_sources(sources)))
+    return repairs.volume_differences(stored, repaired)
+
+
 def rolling_active_riders(spark: SparkSession, root: str, riders_out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Distinct program riders of the last week, 4 weeks, quarter and year, per region and over all.
 
