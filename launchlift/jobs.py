@@ -15,7 +15,22 @@ from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.functions.dates import iso_week, iso_year
-from launchlift.plans import activations, arimax, backtest, checks, facts, lifts, ols, outcomes, repairs, report, trends, volumes
+from launchlift.plans import (
+    activations,
+    arimax,
+    backtest,
+    checks,
+    facts,
+    lift_estimates,
+    lifts,
+    ols,
+    outcomes,
+    repairs,
+    report,
+    restatements,
+    trends,
+    volumes,
+)
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
 from launchlift.sources.sinks import (
     partition_key,
@@ -47,11 +62,20 @@ MODEL_COLUMNS = (
 REGION_KEYS = ("region", "activation_type")
 
 
-def _study(spark: SparkSession, root: str, config: LaunchConfig = DEFAULT, rides: str | None = None) -> Study:
-    """The study of the tables in ``root``; with ``rides``, the path of a labelled ride table, it reads that."""
+def _study(
+    spark: SparkSession, root: str, config: LaunchConfig = DEFAULT, rides: str | None = None, lift_table: str | None = None
+) -> Study:
+    """The study of the tables in ``root``.
+
+    With ``rides``, the path of a labelled ride table, it reads that instead of the raw rides, and with
+    ``lift_table`` the lifts stored there instead of those entered by hand.
+    """
+    sources = Sources(spark, root)
+    if lift_table is not None:
+        sources = sources.with_tables(lifts=spark.read.schema(SOURCES["lifts"]).parquet(lift_table))
     if rides is not None:
-        return RideStudy(Sources(spark, root), spark.read.parquet(rides), config)
-    return Study.load(spark, root, config)
+        return RideStudy(sources, spark.read.parquet(rides), config)
+    return Study(sources, config)
 
 
 def _run_output(spark: SparkSession, out: str | None, label: str) -> str | None:
@@ -379,13 +403,15 @@ def incrementality_report_ols(
     csv_out: str | None = None,
     table: str | None = None,
     rides: str | None = None,
+    lift_table: str | None = None,
     config: LaunchConfig = DEFAULT,
 ) -> DataFrame:
     """The weekly incrementality report with the least-squares counterfactual.
 
-    With ``rides``, the path of a labelled ride table, the report reads that instead of the raw rides.
+    With ``rides``, the path of a labelled ride table, the report reads that instead of the raw rides,
+    and with ``lift_table`` the lifts stored there, such as estimated ones, instead of those entered by hand.
     """
-    s = _study(spark, root, config, rides)
+    s = _study(spark, root, config, rides, lift_table)
     result = s.report(s.ols_counterfactual())
     return _publish(result, csv_out, table)
 
@@ -497,6 +523,17 @@ def upsert_lifts(
     return _written(lifts.resolve_lifts(rows), out, "lifts")
 
 
+def estimate_lifts(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
+    """Weekly lifts of managed existing and converted riders, estimated from the rides, with 95 % bounds.
+
+    They are also written to ``out`` with the columns of the lift table, for reports to read as ``lift_table``.
+    """
+    s = _study(spark, root, config)
+    estimates = _written(lift_estimates.weekly_lifts(s.member_rides, s.cohorts, s.config), None, "lift-estimates")
+    _written(lift_estimates.lift_rows(estimates), out, "estimated-lifts")
+    return estimates
+
+
 def validate_lifts(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Lift rows set aside by the upsert: bad week key, superseded or conflicting."""
     rejected = lifts.validate_lifts(_study(spark, root, config).sources.lifts)
@@ -533,6 +570,20 @@ def history_window_rows(study: Study) -> DataFrame:
     )
 
 
+def volume_restatements(
+    spark: SparkSession, root: str, first_run: dt.date | None = None, last_run: dt.date | None = None, config: LaunchConfig = DEFAULT
+) -> DataFrame:
+    """Every week's managed rides per cohort as each later weekly run saw them, and what changed from run to run.
+
+    Runs are dated on Mondays, by default from the first after launch to the first after the report's end. Each
+    knows the rows that had arrived before its date.
+    """
+    first = first_run or config.launch + dt.timedelta(7)
+    last = last_run or config.last_week + dt.timedelta(7)
+    runs = restatements.WeeklyRuns(Sources(spark, root, before=str(last)), config, first, last)
+    return runs.volumes(lambda df, name: _written(df, None, f"restatements-{name}"))
+
+
 def refresh_volume_history(spark: SparkSession, root: str, out: str | None = None, config: LaunchConfig = DEFAULT) -> DataFrame:
     """Fold the window's weekly cohort volumes into the stored history.
 
@@ -698,13 +749,15 @@ def incrementality_report(
     csv_out: str | None = None,
     table: str | None = None,
     rides: str | None = None,
+    lift_table: str | None = None,
     config: LaunchConfig = DEFAULT,
 ) -> DataFrame:
     """The weekly incrementality report with the ARIMAX counterfactual.
 
-    With ``rides``, the path of a labelled ride table, the report reads that instead of the raw rides.
+    With ``rides``, the path of a labelled ride table, the report reads that instead of the raw rides,
+    and with ``lift_table`` the lifts stored there, such as estimated ones, instead of those entered by hand.
     """
-    s = _study(spark, root, config, rides)
+    s = _study(spark, root, config, rides, lift_table)
     counterfactual = arimax.forecast(
         s.series, _stored_models(s, models_path), ACTIVATION_KEYS, s.config
     )

@@ -16,6 +16,7 @@ so that each large join shuffles once on its key:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,11 +134,14 @@ def profile_usage_counts(tagged_program_rides: DataFrame) -> DataFrame:
     )
 
 
-def most_used_profile(usage: DataFrame) -> DataFrame:
-    """Each entity's most-used profile; ties to the lower profile, then type."""
+def most_used_profile(usage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each entity's most-used profile; ties to the lower profile, then type.
+
+    ``by`` names columns that tell several states of the same entities apart.
+    """
     best = top_per_key(
         usage,
-        ["entity_id"],
+        ["entity_id", *by],
         [
             F.col("rides").desc(),
             F.col("profile_id").asc_nulls_last(),
@@ -146,6 +150,7 @@ def most_used_profile(usage: DataFrame) -> DataFrame:
     )
     return best.select(
         "entity_id",
+        *by,
         F.col("profile_id").alias("main_profile_id"),
         F.col("program_type").alias("main_program_type"),
         "rides",
@@ -181,7 +186,12 @@ def profile_first_rides(
         .select("activity_id", "org_id", "requested_at")
     )
     pairs = tag_rows.join(finished, "activity_id")
-    order_key = F.when(
+    return pairs.groupBy("profile_id").agg(F.min(first_ride_order()).alias("first"))
+
+
+def first_ride_order() -> F.Column:
+    """What makes a ride a profile's first one: the least of this struct."""
+    return F.when(
         F.col("requested_at").isNotNull(),
         F.struct(
             F.col("requested_at"),
@@ -190,16 +200,15 @@ def profile_first_rides(
             F.col("org_id"),
         ),
     )
-    return pairs.groupBy("profile_id").agg(F.min(order_key).alias("first"))
 
 
-def profile_first_activation(first_rides: DataFrame, orgs: DataFrame) -> DataFrame:
+def profile_first_activation(first_rides: DataFrame, orgs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Activation time of each profile, with the organisation of its first ride and that one's eligibility."""
     first = first_rides.select(
-        "profile_id", F.col("first.requested_at").alias("activated_at"), F.col("first.org_id").alias("org_id")
+        "profile_id", *by, F.col("first.requested_at").alias("activated_at"), F.col("first.org_id").alias("org_id")
     )
     return first.join(orgs.select("org_id", "eligibility"), "org_id", "left").select(
-        "profile_id", "activated_at", "org_id", "eligibility"
+        "profile_id", *by, "activated_at", "org_id", "eligibility"
     )
 
 
@@ -244,18 +253,23 @@ def entity_cohorts(
     first_activation: DataFrame,
     entity_first: DataFrame,
     config: LaunchConfig,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Main profile, class, signup, first activation, cohort and sub-cohort per member."""
+    """Main profile, class, signup, first activation, cohort and sub-cohort per member.
+
+    With ``by``, all tables but ``users`` hold several states, told apart by these columns.
+    """
     main_activation = first_activation.select(
+        *by,
         F.col("profile_id").alias("main_profile_id"),
         F.col("activated_at").alias("main_activated_at"),
         F.col("eligibility").alias("main_eligibility"),
     )
     base = (
         members.join(users.select("entity_id", "signup_at"), "entity_id")
-        .join(most_used.drop("rides"), "entity_id", "left")
-        .join(main_activation, "main_profile_id", "left")
-        .join(entity_first, "entity_id", "left")
+        .join(most_used.drop("rides"), ["entity_id", *by], "left")
+        .join(main_activation, ["main_profile_id", *by], "left")
+        .join(entity_first, ["entity_id", *by], "left")
     )
     labelled = base.withColumns(
         {
@@ -268,7 +282,7 @@ def entity_cohorts(
     labelled = labelled.withColumn(
         "cohort", classify_cohort("first_activated_at", "signup_after_launch", config.launch_ts)
     ).withColumn("subcohort", classify_subcohort("cohort", "main_program_class"))
-    return labelled.select(*COHORT_COLUMNS)
+    return labelled.select(*by, *COHORT_COLUMNS)
 
 
 def profile_times(event_bounds: DataFrame, first_activation: DataFrame) -> DataFrame:
