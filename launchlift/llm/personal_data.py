@@ -31,7 +31,7 @@ DIGIT_RUNS = re.compile(r"[0-9]+")
 SIGNS = "\n .,:;!?@+-_()[]/%#*'\""
 CLASSES = 30 + len(SIGNS)
 SENTENCE = 96
-#: Characters that are tagged at once; longer texts are one piece, in overlapping windows.
+#: Characters of texts that are tagged side by side; a longer text is a piece of its own.
 PIECE = 470_000
 
 
@@ -182,11 +182,12 @@ def checked(kind: int, text: str, start: int, end: int):
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
-    """Spans that the tagger finds in each text; a stop between texts keeps them apart."""
-    lengths = np.array([len(t) + 1 for t in texts])
-    tags = tagger.tag(np.concatenate([np.append(classes_of(t), np.uint8(0)) for t in texts]))
+    """Spans that the tagger finds in each text."""
+    sizes = np.array([len(t) for t in texts])
+    lengths = sizes + 1  # an untagged place between texts keeps their spans apart
     ends = np.cumsum(lengths)
-    tags[ends - 1] = 0
+    tags = np.zeros(ends[-1], np.uint8)
+    tags[np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)), sizes)] = tagger.tag([classes_of(t) for t in texts])
     change = np.flatnonzero(np.diff(tags, prepend=0, append=0))
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     for start, end in zip(change, change[1:]):

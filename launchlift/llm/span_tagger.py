@@ -21,7 +21,7 @@ POOL = 2_400
 WINDOW = 512
 SHARED = 48
 #: Windows that are read side by side.
-WIDTH = 1024
+WIDTH = 1400
 
 
 def softmax_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -76,27 +76,56 @@ class Tagger:
     votes: np.ndarray
     transitions: np.ndarray
 
-    def tag(self, codes: np.ndarray) -> np.ndarray:
-        """Tags of a long row of character classes.
+    def tag(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Tags of texts, given as rows of character classes; the texts' tags follow each other.
 
-        The row is cut into overlapping windows, each decoded by itself. A character takes the tag from
-        the window in which it stands further from an edge.
+        Each text is cut into overlapping windows of its own, so its tags don't depend on the other texts.
+        Where two windows overlap, their votes are joined, and the decoded windows meet at a character that
+        both tag alike. Windows without such a character are decoded again as one sequence.
         """
-        half, stride = SHARED // 2, WINDOW - SHARED
-        count = max(1, -(-len(codes) // stride))
-        row = np.zeros(count * stride + SHARED, codes.dtype)
-        row[half : half + len(codes)] = codes
-        windows = np.lib.stride_tricks.sliding_window_view(row, WINDOW)[::stride]
-        tags = np.empty((count, stride), np.uint8)
-        for a in range(0, count, WIDTH):
-            part = np.ascontiguousarray(windows[a : a + WIDTH].T)
-            votes = self.emissions(part)
-            found = np.zeros(part.shape, np.uint8)
-            open_ = np.flatnonzero(self.undecided(votes))
+        sizes, stride = np.array([len(t) for t in texts]), WINDOW - SHARED
+        counts = np.maximum(1, -((SHARED - sizes) // stride))
+        text = np.repeat(np.arange(len(texts)), counts)
+        number = np.arange(len(text)) - (np.cumsum(counts) - counts)[text]
+        starts = (np.cumsum(sizes) - sizes)[text] + number * stride
+        lengths = np.minimum(WINDOW, sizes[text] - number * stride)
+        codes = np.concatenate([*texts, np.zeros(1, np.uint8)])
+
+        order = np.argsort(-lengths, kind="stable")  # windows that are read side by side are about equally long
+        groups = np.array_split(order, -(-len(order) // WIDTH))
+        votes = [self.emissions(codes, starts[g], lengths[g]) for g in groups]
+        place = {window: (part, at) for group, part in zip(groups, votes) for at, window in enumerate(group.tolist())}
+
+        def column(window: int) -> np.ndarray:
+            part, at = place[window]
+            return part[:, :, at]
+
+        after = np.flatnonzero(number)  # windows that go on with a text
+        nearer = np.linspace(0, 1, SHARED, dtype=np.float32)[:, None]
+        for window in after:
+            left, right = column(window - 1)[stride:WINDOW], column(window)[:SHARED]
+            left[:] = right[:] = left + (right - left) * nearer
+
+        tags = np.zeros((WINDOW, len(text)), np.uint8)
+        for group, part in zip(groups, votes):
+            open_ = np.flatnonzero(self.undecided(part))
             if len(open_):
-                found[:, open_] = self.decode(np.ascontiguousarray(votes[:, :, open_]))
-            tags[a : a + WIDTH] = found[half : half + stride].T
-        return tags.ravel()[: len(codes)]
+                found = self.decode(np.ascontiguousarray(part[:, :, open_]))[:WINDOW]
+                tags[: len(found), group[open_]] = found
+        alike = lambda: tags[stride:, after - 1] == tags[:SHARED, after]
+        tied = after[~alike().any(axis=0)]
+        for run in np.split(tied, np.flatnonzero(np.diff(tied) > 1) + 1) if len(tied) else ():
+            whole = [column(run[0] - 1)[:WINDOW], *(column(w)[SHARED : lengths[w]] for w in run)]
+            found = self.decode(np.concatenate(whole)[:, :, None])[:, 0]
+            for i, window in enumerate([run[0] - 1, *run]):
+                tags[: lengths[window], window] = found[i * stride :][: lengths[window]]
+
+        begin, end = np.zeros(len(text), int), lengths.copy()
+        central = SHARED - np.abs(np.arange(SHARED) - SHARED // 2)
+        begin[after] = (alike() * central[:, None]).argmax(axis=0)
+        end[after - 1] = begin[after] + stride
+        time = np.arange(WINDOW)
+        return tags.T[(time >= begin[:, None]) & (time < end[:, None])]
 
     def undecided(self, emissions: np.ndarray) -> np.ndarray:
         """Windows in which the best tags may be others than all zero.
@@ -107,15 +136,21 @@ class Tagger:
         gain = float(self.transitions.max() - self.transitions[0, 0])
         return (emissions[:, 1:].max(axis=1) - emissions[:, 0]).max(axis=0) + 2 * gain >= 0
 
-    def emissions(self, codes: np.ndarray) -> np.ndarray:
-        """Votes (time, tag, window) for windows of character classes (time, window)."""
-        n, size = UNITS, codes.shape[1]
-        total = np.zeros((len(codes), self.votes.shape[1], size), np.float32)
+    def emissions(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Votes (time, tag, window) for windows of a row of character classes.
+
+        Both directions start afresh in each window. Behind its end, at least one character is surely untagged.
+        """
+        n, size, steps = UNITS, len(starts), int(lengths.max()) + 1
+        inside = np.arange(steps)[:, None] < lengths
+        signs = codes[np.where(inside, starts + np.arange(steps)[:, None], -1)]
+        total = np.zeros((steps, self.votes.shape[1], size), np.float32)
         total += self.votes[-1][:, None].astype(np.float32)
         halves = np.repeat(np.float32([0.5, 1]), [3 * n, n])  # a sigmoid is a tanh of half the input
+        shortest = int(lengths.min())
         for inputs, inner, votes, order in (
-            (self.left_inputs, self.left_inner, self.votes[:n], range(len(codes))),
-            (self.right_inputs, self.right_inner, self.votes[n : 2 * n], range(len(codes) - 1, -1, -1)),
+            (self.left_inputs, self.left_inner, self.votes[:n], range(steps)),
+            (self.right_inputs, self.right_inner, self.votes[n : 2 * n], range(steps - 1, -1, -1)),
         ):
             table = np.ascontiguousarray((inputs * halves).T, np.float32)
             weights = np.ascontiguousarray((inner * halves).T, np.float32)
@@ -125,7 +160,7 @@ class Tagger:
             gates, new = z[: 3 * n], z[3 * n :]
             for t in order:
                 np.matmul(weights, h, out=z)
-                np.take(table, codes[t], axis=1, out=picked, mode="clip")
+                np.take(table, signs[t], axis=1, out=picked, mode="clip")
                 z += picked
                 np.tanh(z, out=z)
                 gates *= 0.5
@@ -136,28 +171,33 @@ class Tagger:
                 np.tanh(c, out=h)
                 h *= gates[2 * n :]
                 total[t] += votes @ h
+                if t >= shortest:
+                    h *= inside[t]
+                    c *= inside[t]
+        np.copyto(total, np.float32(-1e4), where=~inside[:, None])
+        np.copyto(total[:, 0], np.float32(0), where=~inside)
         return total
 
-    def decode(self, emissions: np.ndarray) -> np.ndarray:
-        """The best tags (time, window) by the Viterbi algorithm."""
-        steps, kinds, size = emissions.shape
+    def decode(self, votes: np.ndarray) -> np.ndarray:
+        """The best tags (time, window) by the Viterbi algorithm. The votes are overwritten by its scores."""
         moves = self.transitions.astype(np.float32)
-        best = emissions[0]
-        origin = np.zeros((steps, kinds, size), np.uint8)
-        for t in range(1, steps):
-            now = np.empty_like(best)
-            for kind in range(kinds):
-                top, at = best[0] + moves[0, kind], origin[t, kind]
-                for before in range(1, kinds):
-                    other = best[before] + moves[before, kind]
-                    np.copyto(at, before, where=other > top)
-                    np.maximum(top, other, out=top)
-                now[kind] = top
-            best = now + emissions[t]
-        tags = np.empty((steps, size), np.uint8)
-        tags[-1] = best.argmax(axis=0)
-        for t in range(steps - 1, 0, -1):
-            tags[t - 1] = np.take_along_axis(origin[t], tags[t][None], axis=0)[0]
+        now, other = np.empty_like(votes[0]), np.empty_like(votes[0])
+        for before, best in zip(votes, votes[1:]):
+            np.add(before[0], moves[0][:, None], out=now)
+            for kind in range(1, len(moves)):
+                np.add(before[kind], moves[kind][:, None], out=other)
+                np.maximum(now, other, out=now)
+            best += now
+        tags = np.empty((len(votes), votes.shape[2]), np.uint8)
+        tags[-1] = votes[-1].argmax(axis=0)
+        for t in range(len(votes) - 1, 0, -1):
+            np.take(moves, tags[t], axis=1, out=now, mode="clip")
+            now += votes[t - 1]
+            top, at = now[0], tags[t - 1]
+            at[:] = 0
+            for kind in range(1, len(moves)):
+                np.copyto(at, kind, where=now[kind] > top)
+                np.maximum(top, now[kind], out=top)
         return tags
 
 

@@ -1,16 +1,18 @@
 """Operators on single texts: tokens, license notices, personal data."""
 
+import itertools
 import random
 import re
 from array import array
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from launchlift.llm import bpe, license_notices, personal_data, sentence_pieces, token_counts, word_table
+from launchlift.llm import bpe, license_notices, personal_data, sentence_pieces, span_tagger, token_counts, word_table
 from launchlift.llm.vocabulary import load_vocabulary
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "'", "'s", "'re", "!", "é", "ñ", "漢字", "😀", "1", "\x1c", "\x85", "\xa0",
@@ -138,3 +140,40 @@ def test_tagger_adds_what_the_patterns_miss(spark):
     assert got[0].f.patterns == [] and got[0].text == "Please call [phone] now"
     assert got[1].text == "mail [email]"
     assert [got[i].text for i in (2, 3, 4)] == texts[2:]
+
+
+def test_spans_depend_on_their_text_alone():
+    # Invented personal data, moved step by step over the border of two windows.
+    dice, tagger = random.Random(3), personal_data.trained_tagger()
+    filler = " ".join(dice.choice(["the", "report", "was", "late", "again", "and", "went", "home"]) for _ in range(400))
+    for data in ("(375) 555-4393", "jane_doe [at] mailbox [dot] example [dot] org"):
+        starts = [filler[:n].rsplit(" ", 1)[0] + " " for n in range(400, 560, 8)]
+        texts = [start + data + " " + filler for start in starts] + ["", "x"]
+        found = personal_data.tagged_spans(texts, tagger)
+        assert all(len(s) <= a and text[a:b] == data for s, text, ((a, _, b),) in zip(starts, texts, found))
+        assert found == [personal_data.tagged_spans([text], tagger)[0] for text in texts]
+
+
+def test_windows_that_disagree_are_decoded_as_one(monkeypatch):
+    dice = np.random.default_rng(8)
+    n, kinds = span_tagger.UNITS, 4
+    shapes = [(9, 4 * n), (n, 4 * n), (9, 4 * n), (n, 4 * n), (2 * n + 1, kinds), (kinds, kinds)]
+    tagger = span_tagger.Tagger(*(dice.normal(size=s).astype(np.float32) for s in shapes))
+    tagger.transitions[:] = np.where(np.eye(kinds), 20, -20)  # tags that last, so that far votes decide
+    monkeypatch.setattr(span_tagger, "WINDOW", 12)
+    monkeypatch.setattr(span_tagger, "SHARED", 2)
+    widths, decode = [], span_tagger.Tagger.decode
+    monkeypatch.setattr(span_tagger.Tagger, "decode", lambda self, votes: widths.append(len(votes)) or decode(self, votes))
+    texts = [dice.integers(0, 9, size).astype(np.uint8) for size in (0, 1, 12, 13, 40, 300)]
+    together = tagger.tag(texts)
+    assert max(widths) > 13  # some windows were joined
+    assert together.tolist() == [t for text in texts for t in tagger.tag([text])]
+
+
+def test_decoding_finds_the_best_tags():
+    dice = np.random.default_rng(9)
+    tagger = span_tagger.Tagger(*[None] * 5, dice.normal(size=(3, 3)))
+    votes = dice.normal(size=(6, 3, 5)).astype(np.float32)
+    score = lambda tags, w: sum(votes[t, k, w] for t, k in enumerate(tags)) + sum(tagger.transitions[a, b] for a, b in zip(tags, tags[1:]))
+    best = [max(itertools.product(range(3), repeat=6), key=lambda tags: score(tags, w)) for w in range(5)]
+    assert tagger.decode(votes.copy()).T.tolist() == list(map(list, best))
