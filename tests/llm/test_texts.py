@@ -1,5 +1,6 @@
 """Operators on single texts: tokens, license notices, personal data."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from launchlift.llm import bpe, license_notices, personal_data, sentence_pieces, span_tagger, token_counts, word_table
+from launchlift.llm import bpe, jobs, license_notices, personal_data, sentence_pieces, span_tagger, token_counts, word_table
 from launchlift.llm.vocabulary import load_vocabulary
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "'", "'s", "'re", "!", "é", "ñ", "漢字", "😀", "1", "\x1c", "\x85", "\xa0",
@@ -125,6 +126,25 @@ def test_patterns_match_their_definition():
         assert personal_data.pattern_spans(text) == naive_spans(text)
 
 
+def test_documents_count_each_kind_wherever_it_stands(spark, tmp_path):
+    # Invented personal data.
+    texts = [
+        "+1 202 555 0143, a@b.org, c@d.org, 10.0.0.1, e@f.org",
+        "4111 1111 1111 1111 and 10.0.0.2 and +44 20 7946 0958 é😀 x@y.zz",
+        "10.0.0.1 10.0.0.2 300.1.1.1 10.0.0.3",
+        "",
+        None,
+    ]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in jobs.document_personal_data(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        want = naive_spans(text or "")
+        assert found[i][1:5] == tuple(sum(kind == k for _, kind, _ in want) for k in range(4))
+        listed = ",".join(f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in want)
+        assert found[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_long_runs_take_no_longer():
     for text in ("1" * 200_000, "a" * 200_000, "a@" * 50_000, "1." * 100_000):
         personal_data.pattern_spans(text)
