@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from launchlift.config import LaunchConfig
 from launchlift.functions.dates import week_start
 from launchlift.functions.labels import COHORTS
+from launchlift.operators.relational import shuffled
 from launchlift.plans import facts
 from launchlift.plans.volumes import activation_bound
 from launchlift.sources.tables import Sources, is_exactly, scan_since
@@ -40,11 +41,11 @@ class WeeklyRuns:
         """Every member's labels in each run."""
         activation = facts.profile_first_activation(self.profile_first_rides(members), self.sources.orgs, ["run"])
         return facts.entity_cohorts(
-            self.carried_on(members),
+            shuffled(self.carried_on(members)),
             self.sources.users,
-            facts.most_used_profile(self.usage(program_rides), ["run"]),
-            activation,
-            self.first_activation(),
+            shuffled(facts.most_used_profile(self.usage(program_rides), ["run"])),
+            shuffled(activation),
+            shuffled(self.first_activation()),
             self.config,
             ["run"],
         )
@@ -82,8 +83,8 @@ class WeeklyRuns:
         rides = scan_since(self.sources.enterprise, since).where(is_exactly("status", facts.FINISHED))
         pairs = (
             rides.withColumn("ride_run", self.first_run())
-            .join(members.withColumnRenamed("run", "member_run"), "entity_id")
-            .join(tags.select("activity_id", "profile_id", self.first_run().alias("tag_run")), "activity_id")
+            .join(shuffled(members.withColumnRenamed("run", "member_run")), "entity_id")
+            .join(shuffled(tags.select("activity_id", "profile_id", self.first_run().alias("tag_run"))), "activity_id")
             .withColumn("run", F.greatest("ride_run", "member_run", "tag_run"))
         )
         firsts = pairs.groupBy("profile_id", "run").agg(F.min(facts.first_ride_order()).alias("first"))
@@ -106,7 +107,7 @@ class WeeklyRuns:
         recorded = scan_since(self.sources.enterprise, since).groupBy("activity_id").agg(F.min(self.first_run()).alias("run"))
         program = stage(
             rides.where("kind = 'program'")
-            .join(recorded, "activity_id")
+            .join(shuffled(recorded), "activity_id")
             .select("activity_id", "entity_id", "requested_at", F.greatest("ride_run", "run").alias("run")),
             "program_rides",
         )
@@ -116,7 +117,7 @@ class WeeklyRuns:
         counted = lambda df, run: df.groupBy("entity_id", week_start("requested_at").alias("week"), F.col(run).alias("known")).agg(
             F.count("*").alias("rides")
         )
-        personal = counted(rides.where("kind = 'personal'"), "ride_run").join(members, "entity_id")
+        personal = counted(rides.where("kind = 'personal'"), "ride_run").join(shuffled(members), "entity_id")
         weekly = counted(program, "run").unionByName(
             personal.select("entity_id", "week", F.greatest("known", "run").alias("known"), "rides")
         )
@@ -125,7 +126,7 @@ class WeeklyRuns:
         )
         seen = (
             weekly.where(F.col("week") >= F.lit(self.config.launch))
-            .join(riders.select("entity_id", "run", "cohort", "main_activated_at"), "entity_id")
+            .join(shuffled(riders.select("entity_id", "run", "cohort", "main_activated_at")), "entity_id")
             .where((F.col("known") <= F.col("run")) & (F.col("week") < F.col("run")) & activation_bound(self.config))
             .groupBy("run", "week", "cohort")
             .agg(F.sum("rides").alias("volume"))

@@ -1,6 +1,7 @@
 """Restated volumes equal those of runs made one by one; reports can read estimated lifts."""
 
 import datetime as dt
+import re
 from dataclasses import replace
 
 import pytest
@@ -29,6 +30,12 @@ def test_restated_volumes_equal_separate_runs(spark, name):
         assert {key[1:]: volume for key, volume in found.items() if key[0] == day} == want
 
 
+def test_restated_volumes_broadcast_no_rides_or_riders(spark, capsys):
+    jobs.volume_restatements(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [entity_id" in plan and not re.search(r"BroadcastHashJoin \[(entity|activity|main_profile)_id", plan)
+
+
 def test_a_tag_that_arrives_late_moves_its_rider(spark, tmp_path):
     """Two rides made up for the test; the second one's tag arrives two weeks later and decides the main profile."""
     at = lambda month, day: dt.datetime(2025, month, day, 9)
