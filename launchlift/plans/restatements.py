@@ -97,11 +97,14 @@ class WeeklyRuns:
         firsts = rides.groupBy("entity_id", self.first_run().alias("run")).agg(F.min("requested_at").alias("at"))
         return self.carried_on(firsts).groupBy("entity_id", "run").agg(F.min("at").alias("first_activated_at"))
 
-    def volumes(self, stage=lambda df, name: df) -> DataFrame:
-        """Managed rides per ``run_date``, ``week`` and ``cohort``, and their ``change`` since the run before.
+    def managed_riders(self, program_rides: DataFrame, members: DataFrame) -> DataFrame:
+        """Labels of the riders whose rides the volumes count, in each run."""
+        return self.cohorts(program_rides, members).where(
+            (F.col("main_program_class") == "managed") & F.col("cohort").isin(*COHORTS)
+        )
 
-        ``stage`` may write a table that is used several times, and return it.
-        """
+    def rides(self, stage=lambda df, name: df) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All qualifying rides, the recorded program rides and their riders, with the first run that knows them."""
         since = self.config.activity_since
         rides = facts.qualifying_activities(self.sources.activities, since).withColumn("ride_run", self.first_run())
         recorded = scan_since(self.sources.enterprise, since).groupBy("activity_id").agg(F.min(self.first_run()).alias("run"))
@@ -111,7 +114,31 @@ class WeeklyRuns:
             .select("activity_id", "entity_id", "requested_at", F.greatest("ride_run", "run").alias("run")),
             "program_rides",
         )
-        members = stage(program.groupBy("entity_id").agg(F.min("run").alias("run")), "members")
+        return rides, program, stage(program.groupBy("entity_id").agg(F.min("run").alias("run")), "members")
+
+    def latest_weeks(self, stage=lambda df, name: df) -> tuple[DataFrame, DataFrame]:
+        """What each run needs to count the week before it: that week's rides, and the managed riders.
+
+        Rides have the first run that knows them. A personal ride counts once its rider is a member, so in the
+        runs that list the rider.
+        """
+        rides, program, members = self.rides(stage)
+        personal = rides.where("kind = 'personal'").select("entity_id", "requested_at", F.col("ride_run").alias("run"))
+        both = program.select(*personal.columns, F.lit(True).alias("is_program")).unionByName(
+            personal.withColumn("is_program", F.lit(False))
+        )
+        recent = both.where(week_start("requested_at").between(F.date_sub(F.lit(self.first), 7), F.date_sub(F.lit(self.last), 7)))
+        riders = self.managed_riders(program, members).select(
+            "run", "entity_id", "cohort", "main_program_class", "main_activated_at"
+        )
+        return stage(recent, "rides"), stage(riders, "riders")
+
+    def volumes(self, stage=lambda df, name: df) -> DataFrame:
+        """Managed rides per ``run_date``, ``week`` and ``cohort``, and their ``change`` since the run before.
+
+        ``stage`` may write a table that is used several times, and return it.
+        """
+        rides, program, members = self.rides(stage)
 
         # Rides are counted per rider and week before anything is joined, so a rider with very many is no burden.
         counted = lambda df, run: df.groupBy("entity_id", week_start("requested_at").alias("week"), F.col(run).alias("known")).agg(
@@ -121,9 +148,7 @@ class WeeklyRuns:
         weekly = counted(program, "run").unionByName(
             personal.select("entity_id", "week", F.greatest("known", "run").alias("known"), "rides")
         )
-        riders = self.cohorts(program, members).where(
-            (F.col("main_program_class") == "managed") & F.col("cohort").isin(*COHORTS)
-        )
+        riders = self.managed_riders(program, members)
         seen = (
             weekly.where(F.col("week") >= F.lit(self.config.launch))
             .join(shuffled(riders.select("entity_id", "run", "cohort", "main_activated_at")), "entity_id")

@@ -8,14 +8,17 @@ again, and a run that is repeated changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlift.config import DEFAULT, LaunchConfig
-from launchlift.functions.dates import iso_week, iso_year
+from launchlift.functions.dates import iso_week, iso_year, week_start
+from launchlift.operators.relational import shuffled
 from launchlift.plans import arimax, facts, lifts
+from launchlift.plans.restatements import WeeklyRuns
 from launchlift.schemas import DAY_PARTITIONED
 from launchlift.sources.sinks import replace_table, run_folder, write_csv, write_once, write_partitioned
 from launchlift.sources.tables import Sources, read_stored
@@ -71,7 +74,8 @@ def catch_up_volume_history(
 
     The history is stored at ``out``, by week; it starts from the source table's distinct rows. Missing are
     the weeks after its latest one, up to ``config.history_end``. A week's run is dated the Monday after it
-    and knows the rows that had arrived by then; weeks that are stored already keep their figures.
+    and knows the rows that had arrived by then; weeks that are stored already keep their figures. What the
+    runs knew of rides and riders is worked out for all of them at once, so that the raw tables are joined once.
     """
     path = out or run_folder(spark, "volume-history")
     columns = ["week", "week_num", "year_num", "cohort", "volume"]
@@ -84,11 +88,20 @@ def catch_up_volume_history(
 
     latest = stored().agg(F.max("week")).first()[0]
     week = config.launch if latest is None else max(config.launch, latest - dt.timedelta(latest.weekday() - 7))
+    if week > config.history_end:
+        return stored()
+    first = week + dt.timedelta(7)
+    last = first + dt.timedelta((config.history_end - week).days // 7 * 7)
+    known = WeeklyRuns(Sources(spark, root, before=str(last)), config, first, last)
+    folder = f"{path}/known/{uuid.uuid4().hex}"
+    rides, riders = known.latest_weeks(lambda df, name: write_once(spark, f"{folder}/{name}", lambda: df))
     while week <= config.history_end:
         run_date = week + dt.timedelta(7)
         as_of = replace(config, report_end=run_date - dt.timedelta(1))
-        volumes = Study(Sources(spark, root, before=str(run_date)), as_of).cohort_volumes()
-        rows = volumes.where(F.col("week") == F.lit(week)).select(
+        study = Study(Sources(spark, root, before=str(run_date)), as_of)
+        study.member_rides = rides.where((F.col("run") <= F.lit(run_date)) & (week_start("requested_at") == F.lit(week))).drop("run")
+        study.cohorts = shuffled(riders.where(F.col("run") == F.lit(run_date)).drop("run"))
+        rows = study.cohort_volumes().where(F.col("week") == F.lit(week)).select(
             "week", iso_week("week").alias("week_num"), iso_year("week").alias("year_num"), "cohort", "volume"
         )
         write_partitioned(rows, f"{path}/rows", ["week"], dynamic=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from launchlift import jobs, runs
 from launchlift.config import DEFAULT, LaunchConfig
 from launchlift.schemas import DAY_PARTITIONED, SOURCES
+from launchlift.plans import facts
 from launchlift.sources.tables import Sources
 from launchlift.study import Study
 from tests.conftest import data_dir
@@ -129,6 +130,13 @@ def test_missed_weeks_are_made_up_one_by_one(spark, monkeypatch, tmp_path):
     assert {(r.cohort, r.volume) for r in volumes} == {(r.cohort, r.volume) for r in added if r.week == dt.date(2025, 12, 15)}
 
 
+def test_missed_weeks_share_one_pass_over_the_rides(spark, monkeypatch, tmp_path):
+    passes, qualifying = [], facts.qualifying_activities
+    monkeypatch.setattr(facts, "qualifying_activities", lambda *given: passes.append(given) or qualifying(*given))
+    found = runs.catch_up_volume_history(spark, data_dir("sf0.001"), f"{tmp_path}/history")
+    assert found.where("week > date'2025-11-24'").count() == 15 and len(passes) == 1
+
+
 def test_reports_read_the_stored_ride_table(spark, tmp_path):
     root, rides = data_dir("sf0.01"), f"{tmp_path}/rides"
     jobs.build_activity_facts(spark, root, rides)
