@@ -21,7 +21,7 @@ from launchlift.plans import arimax, facts, lifts
 from launchlift.plans.restatements import WeeklyRuns
 from launchlift.schemas import DAY_PARTITIONED
 from launchlift.sources.sinks import replace_table, run_folder, write_csv, write_once, write_partitioned
-from launchlift.sources.tables import Sources, read_stored
+from launchlift.sources.tables import Sources, read_stored, scan_since
 from launchlift.study import RideStudy, Study
 
 ACTIVATION_KEYS = ("activation_type",)
@@ -138,15 +138,16 @@ def _relabelled_riders(
     for first rides as well.
     """
     spark = known.spark
-    touched = new["activities"].select("activity_id")
-    for name in ("enterprise", "tags"):
-        touched = touched.union(new[name].select("activity_id"))
-    riders = known.activities.join(touched.distinct(), "activity_id", "left_semi").select("entity_id").distinct()
+    # Late enterprise and tag rows say something of their rider only by a program ride that counts.
+    touched = new["enterprise"].select("activity_id").union(new["tags"].select("activity_id")).distinct()
+    program = scan_since(known.activities, config.activity_since).where(facts.qualifying_condition() & F.col("is_program"))
+    riders = program.join(touched, "activity_id", "left_semi").select("entity_id").union(new["activities"].select("entity_id")).distinct()
     riders = write_once(spark, f"{store}/touched/{until}", lambda: riders)
 
     before = spark.read.parquet(f"{store}/members/{since}/rows")
     own = Study(known.with_tables(activities=known.activities.join(riders, "entity_id", "left_semi")), config)
-    members = write_once(spark, f"{store}/members/{until}", lambda: before.union(own.members).distinct())
+    found = facts.program_members(own.recorded_program_rides)
+    members = write_once(spark, f"{store}/members/{until}", lambda: before.union(found).distinct())
     joined = members.exceptAll(before)
 
     finished = known.enterprise
@@ -204,7 +205,7 @@ def update_activity_facts(
         changes = write_once(
             spark, f"{store}/changes/{until}", lambda: ride_changes(rides, relabelled_rides(known, riders, profiles, config), riders)
         )
-        replaced = write_once(spark, f"{store}/replaced/{until}", lambda: changed_days(rides, changes), ["ds"])
+        replaced = write_once(spark, f"{store}/replaced/{until}", lambda: changed_days(rides, changes))  # dealt to days below
         write_partitioned(replaced, f"{store}/rides/rows", ["ds"], dynamic=True)
         spark.createDataFrame([(until,)], "until string").write.mode("append").parquet(f"{store}/versions")
         since = until

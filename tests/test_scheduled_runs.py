@@ -103,6 +103,19 @@ def test_updated_ride_table_equals_a_full_rebuild(spark, monkeypatch, tmp_path,
     assert again.exceptAll(table).isEmpty() and again.count() == new.count()
 
 
+def test_rides_are_dealt_to_days_once_per_update(spark, monkeypatch, tmp_path):
+    dealt, write = [], runs.write_once
+
+    def noted(session, path, build, partition_by=()):
+        if partition_by:
+            dealt.append(path)
+        return write(session, path, build, partition_by)
+
+    monkeypatch.setattr(runs, "write_once", noted)
+    runs.update_activity_facts(spark, data_dir("sf0.001"), f"{tmp_path}/store")
+    assert dealt == [f"{tmp_path}/store/rides"]
+
+
 def test_missed_weeks_are_made_up_one_by_one(spark, monkeypatch, tmp_path):
     root, path = data_dir("sf0.01"), f"{tmp_path}/history"
     study, dates = runs.Study, []
